@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
@@ -74,18 +73,32 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        if math.isinf(value):
-            return value
-        return round(value, 6) if abs(value) < 1e12 else float(f"{value:.12g}")
+        return value
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
         return value.replace(tzinfo=None) - value.utcoffset()
     if hasattr(value, "as_tuple"):
-        return float(value) if value == value.to_integral_value() else float(value)
+        return float(value)
     return value
 
 
-def normalize_rows(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+def _sort_key(row):
+    key = []
+    for v in row:
+        if isinstance(v, float):
+            key.append((1, "", round(v, 3) if math.isfinite(v) else math.copysign(1e300, v)))
+        elif v is None:
+            key.append((0, "", 0))
+        else:
+            key.append((2, str(type(v)), v))
+    return key
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -93,16 +106,13 @@ def spark_rows(df) -> list[tuple]:
 
 
 def assert_same_rows(actual, expected, ordered: bool = False):
-    """Compare two row lists as multisets (or sequences), floats to 6 places."""
-    if ordered:
-        a = [tuple(_norm(v) for v in r) for r in actual]
-        e = [tuple(_norm(v) for v in r) for r in expected]
-        assert a == e
-        return
-    a, e = normalize_rows(actual), normalize_rows(expected)
-    missing = e - a
-    extra = a - e
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
-    )
+    """Compare two row lists as multisets (or as sequences when ``ordered``);
+    floats are equal within a relative 1e-9 (absolute 1e-6), NaN equals NaN."""
+    a = [tuple(_norm(v) for v in r) for r in actual]
+    e = [tuple(_norm(v) for v in r) for r in expected]
+    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
+    if not ordered:
+        a.sort(key=_sort_key)
+        e.sort(key=_sort_key)
+    for x, y in zip(a, e):
+        assert len(x) == len(y) and all(_same(u, v) for u, v in zip(x, y)), f"{x} != {y}"
