@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewise.functions.numbers import java_long
+from tidewise.operators.rows import keep_computed
 
 _RECORD = ["topic_partition", "topic_offset", "event_time", "key"]
 
@@ -39,10 +40,8 @@ def click_count_publish(counts: DataFrame) -> DataFrame:
 
 def click_count_parse(messages: DataFrame) -> DataFrame:
     """Published count messages whose value is a whole number, typed."""
-    return (
-        messages.select(*_RECORD, java_long(F.col("value")).alias("count"))
-        .where(F.col("count").isNotNull())
-    )
+    columns = [F.col(c) for c in _RECORD] + [java_long(F.col("value")).alias("count")]
+    return keep_computed(messages, columns, lambda r: r["count"].isNotNull())
 
 
 def click_count_rejects(messages: DataFrame) -> DataFrame:

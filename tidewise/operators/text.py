@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewise.functions.text import contains_any, normalize_text, utf16_length
+from tidewise.operators.rows import keep_computed
 
 #: Words that send a message to the dead letter, matched as substrings of the
 #: upper-cased text.
@@ -42,14 +43,20 @@ def text_routing(messages: DataFrame) -> DataFrame:
     return normalized.withColumn("route", route)
 
 
+def _routed(messages: DataFrame, clean: bool) -> DataFrame:
+    columns = [F.col(c) for c in _COLUMNS] + [normalize_text(F.col("value")).alias("value")]
+    wanted = (lambda r: is_valid(r["value"])) if clean else (lambda r: ~is_valid(r["value"]))
+    return keep_computed(messages, columns, wanted)
+
+
 def text_clean_route(messages: DataFrame) -> DataFrame:
     """Normalised records that pass validation."""
-    return text_normalize(messages).where(is_valid(F.col("value")))
+    return _routed(messages, clean=True)
 
 
 def text_dead_letter_route(messages: DataFrame) -> DataFrame:
     """Normalised records that fail validation (the exact complement of clean)."""
-    return text_normalize(messages).where(~is_valid(F.col("value")))
+    return _routed(messages, clean=False)
 
 
 def text_route_counts(messages: DataFrame) -> DataFrame:

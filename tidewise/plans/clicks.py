@@ -25,7 +25,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.load(spark, tables_dir, tables.CLICK_COUNT_MESSAGES)
+    return tables.load(spark, tables_dir, tables.CLICK_COUNT_MESSAGES, spread=True)
 
 
 def click_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

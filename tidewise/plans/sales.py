@@ -18,7 +18,7 @@ CITY_TOTALS_TABLE = "revenue_by_city_totals"
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         tables.load(spark, tables_dir, tables.SALE_FILES),
-        tables.load(spark, tables_dir, tables.SALE_ROWS),
+        tables.load(spark, tables_dir, tables.SALE_ROWS, spread=True),
     )
 
 

@@ -11,7 +11,7 @@ from tidewise.streaming.topics import Topic, read_topic
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.load(spark, tables_dir, tables.TEXT_MESSAGES)
+    return tables.load(spark, tables_dir, tables.TEXT_MESSAGES, spread=True)
 
 
 def text_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
