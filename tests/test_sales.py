@@ -182,3 +182,10 @@ def test_empty_zone_fails(spark, tmp_path):
     tdir = _tables(spark, tmp_path, [], [])
     with pytest.raises(FileNotFoundError):
         jobs.raw_zone_audit(spark, tdir)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_rejected_lines_match_duckdb(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(spark_rows(jobs.sales_rejected_lines(spark, tables_dir)),
+                     duckdb_rows(tables_dir, jobs.SALES_REJECTED_LINES_SQL))

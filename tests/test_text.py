@@ -74,3 +74,17 @@ def test_routes_partition_the_input(spark, sf001):
     clean = jobs.text_clean_route(spark, sf001).count()
     dead = jobs.text_dead_letter_route(spark, sf001).count()
     assert clean + dead == total and clean > 0 and dead > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_dead_letter_reasons_match_duckdb(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(spark_rows(jobs.text_dead_letter_reasons(spark, tables_dir)),
+                     duckdb_rows(tables_dir, jobs.TEXT_DEAD_LETTER_REASONS_SQL))
+
+
+def test_dead_letter_reason_order(spark):
+    rows = [(0, 0, "k", None, None), (0, 1, "k", None, "spam" * 30), (0, 2, "k", None, "a hack")]
+    df = spark.createDataFrame(rows, "topic_partition int, topic_offset bigint, key string, event_time timestamp, value string")
+    got = {r.topic_offset: r.reason for r in ops.text_dead_letter_reasons(df).collect()}
+    assert got == {0: "empty", 1: "too_long", 2: "forbidden_word"}

@@ -19,7 +19,7 @@ def keep_computed(
     The values are computed once per row, in one projection.  A plain
     ``select(...).where(...)`` lets the optimizer push the condition below the
     projection and substitute each computed column into it, which evaluates an
-    expensive expression (a parse, a normalisation) once more per reference.
+    expensive expression (a parse, a normalisation) once more per use.
     Exploding a one-element array puts a generator between the two, which the
     condition cannot be pushed through; both stay in generated code.
     """

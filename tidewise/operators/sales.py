@@ -1,11 +1,11 @@
-"""Sales pipeline operators: header checks, typed lines, verdicts, totals, reports.
+"""Sales pipeline operators: header checks, typed lines, file acceptance, totals, reports.
 
 A landed sales file stands or falls whole: it is accepted when its header is
 exactly :data:`tidewise.tables.SALES_HEADER` and every data line carries a
-valid price and quantity.  Verdicts are computed as one small row per file
+valid price and quantity.  Acceptance is computed as one small row per file
 (an aggregate with a map-side partial step, so a file holding a large share
 of the lines does not skew a shuffle) and joined back to the lines; Spark
-broadcasts the verdict side when its measured size allows, else it
+broadcasts the per-file side when its measured size allows, else it
 sort-merge joins.
 """
 
@@ -70,7 +70,7 @@ def parse_lines(sale_rows: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
+def file_acceptance(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
     """One row per file: header check, number of bad lines, accepted, reason.
 
     reason is 'empty' (no header), 'header' (wrong header), 'number' (a line
@@ -102,8 +102,8 @@ def file_verdicts(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
 
 def sales_rejected_files(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
     """Files rejected whole, with the reason and, for 'number', the bad line count."""
-    verdicts = file_verdicts(sale_files, sale_rows)
-    return verdicts.where(~F.col("accepted")).select(
+    acceptance = file_acceptance(sale_files, sale_rows)
+    return acceptance.where(~F.col("accepted")).select(
         "file_id",
         "file_name",
         "reason",
@@ -111,9 +111,33 @@ def sales_rejected_files(sale_files: DataFrame, sale_rows: DataFrame) -> DataFra
     )
 
 
+def sales_rejected_lines(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
+    """The lines that got their file rejected for a bad number, with the raw
+    field values and which of them is invalid ('prix', 'quantite' or 'both')."""
+    rejected = file_acceptance(sale_files, sale_rows).where(F.col("reason") == "number").select(
+        "file_id", "file_name"
+    )
+    typed = sale_rows.select(
+        "file_id", "line_no", "prix", "quantite",
+        python_float(F.col("prix")).isNull().alias("bad_prix"),
+        python_int32(F.col("quantite")).isNull().alias("bad_quantite"),
+    )
+    bad_field = (
+        F.when(F.col("bad_prix") & F.col("bad_quantite"), F.lit("both"))
+        .when(F.col("bad_prix"), F.lit("prix"))
+        .when(F.col("bad_quantite"), F.lit("quantite"))
+    )
+    return (
+        typed.select("file_id", "line_no", "prix", "quantite", bad_field.alias("bad_field"))
+        .where(F.col("bad_field").isNotNull())
+        .join(rejected, "file_id")
+        .select("file_id", "file_name", "line_no", "prix", "quantite", "bad_field")
+    )
+
+
 def accepted_lines(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
     """Typed lines of accepted files, with the file's landing time for ordering."""
-    accepted = file_verdicts(sale_files, sale_rows).where("accepted").select("file_id", "landed_at")
+    accepted = file_acceptance(sale_files, sale_rows).where("accepted").select("file_id", "landed_at")
     return parse_lines(sale_rows).join(accepted, "file_id")
 
 

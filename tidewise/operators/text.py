@@ -1,7 +1,7 @@
 """Free-text cleaning and routing.
 
 Messages are normalised (null to '', Java-style trim, white space folded,
-upper-cased) and then judged: a message is clean when it is not empty, at
+upper-cased) and then checked: a message is clean when it is not empty, at
 most 100 UTF-16 code units long and free of the forbidden words.  Everything
 is a column expression, so the same code runs on a batch table or a stream.
 """
@@ -66,3 +66,24 @@ def text_route_counts(messages: DataFrame) -> DataFrame:
     return routed.groupBy("key").agg(
         F.sum(clean).alias("nb_clean"), F.sum(1 - clean).alias("nb_dead_letter")
     )
+
+
+#: Dead-letter reasons, in the order the rules are tried.
+EMPTY, TOO_LONG, FORBIDDEN = "empty", "too_long", "forbidden_word"
+
+
+def rejection_reason(normalized: Column, max_length: int = MAX_LENGTH, words: list[str] = FORBIDDEN_WORDS) -> Column:
+    """The first rule normalised text breaks, or null when it is clean."""
+    return (
+        F.when(normalized == "", F.lit(EMPTY))
+        .when(utf16_length(normalized) > max_length, F.lit(TOO_LONG))
+        .when(contains_any(normalized, words), F.lit(FORBIDDEN))
+    )
+
+
+def text_dead_letter_reasons(messages: DataFrame) -> DataFrame:
+    """Dead-letter records with the rule that rejected them: 'empty',
+    'too_long' or 'forbidden_word' (the first that applies)."""
+    columns = [F.col(c) for c in _COLUMNS] + [normalize_text(F.col("value")).alias("value")]
+    rejected = keep_computed(messages, columns, lambda r: ~is_valid(r["value"]))
+    return rejected.withColumn("reason", rejection_reason(F.col("value")))

@@ -46,6 +46,10 @@ def sales_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.sales_rejected_files(*_inputs(spark, tables_dir))
 
 
+def sales_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.sales_rejected_lines(*_inputs(spark, tables_dir))
+
+
 def sales_with_amount(
     spark: SparkSession, tables_dir: str, clean_zone: str | None = None
 ) -> DataFrame:
@@ -153,13 +157,13 @@ def sales_etl(
     zones.zone_file_sizes(spark, f"{root}/raw").write.mode("overwrite").parquet(f"{root}/file_sizes")
     ops.sales_header_check(sale_files).write.mode("overwrite").parquet(f"{root}/header_check")
 
-    verdicts = _stage(ops.file_verdicts(sale_files, sale_rows), f"{root}/verdicts")
-    verdicts.where(~F.col("accepted")).select(
+    acceptance = _stage(ops.file_acceptance(sale_files, sale_rows), f"{root}/acceptance")
+    acceptance.where(~F.col("accepted")).select(
         "file_id", "file_name", "reason",
         F.when(F.col("reason") == "number", F.col("bad_lines")).otherwise(F.lit(0)).alias("bad_rows"),
     ).write.mode("overwrite").parquet(f"{root}/rejected")
 
-    accepted = verdicts.where("accepted").select("file_id", "landed_at")
+    accepted = acceptance.where("accepted").select("file_id", "landed_at")
     clean = _stage(
         ops.with_amount(ops.parse_lines(sale_rows).join(accepted, "file_id")), f"{root}/clean_typed"
     )
@@ -220,14 +224,14 @@ checked AS (
 bad AS (
   SELECT file_id, count(*) FILTER (WHERE prix IS NULL OR quantite IS NULL) AS bad_lines
   FROM parsed GROUP BY file_id),
-verdict AS (
+acceptance AS (
   SELECT checked.*, coalesce(bad.bad_lines, 0) AS bad_lines,
     CASE WHEN header IS NULL THEN 'empty' WHEN NOT header_ok THEN 'header'
          WHEN coalesce(bad.bad_lines, 0) > 0 THEN 'number' END AS reason
   FROM checked LEFT JOIN bad USING (file_id)),
 accepted AS (
   SELECT p.*, p.prix * p.quantite AS montant, v.landed_at
-  FROM parsed p JOIN verdict v USING (file_id) WHERE v.reason IS NULL)
+  FROM parsed p JOIN acceptance v USING (file_id) WHERE v.reason IS NULL)
 """
 
 SALES_HEADER_CHECK_SQL = _SALES_CTES + "SELECT file_id, file_name, header, header_ok FROM checked"
@@ -242,7 +246,14 @@ SALES_WITH_AMOUNT_SQL = (
 SALES_REJECTED_FILES_SQL = (
     _SALES_CTES
     + "SELECT file_id, file_name, reason, CAST(CASE WHEN reason = 'number' THEN bad_lines ELSE 0 END "
-    "AS BIGINT) AS bad_rows FROM verdict WHERE reason IS NOT NULL"
+    "AS BIGINT) AS bad_rows FROM acceptance WHERE reason IS NOT NULL"
+)
+SALES_REJECTED_LINES_SQL = (
+    _SALES_CTES
+    + "SELECT p.file_id, a.file_name, p.line_no, r.prix, r.quantite, CASE WHEN p.prix IS NULL AND "
+    "p.quantite IS NULL THEN 'both' WHEN p.prix IS NULL THEN 'prix' ELSE 'quantite' END AS bad_field "
+    "FROM parsed p JOIN sale_rows r USING (file_id, line_no) JOIN acceptance a USING (file_id) "
+    "WHERE a.reason = 'number' AND (p.prix IS NULL OR p.quantite IS NULL)"
 )
 REVENUE_BY_CITY_SQL = (
     _SALES_CTES

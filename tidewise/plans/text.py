@@ -26,6 +26,10 @@ def text_dead_letter_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.text_dead_letter_route(_messages(spark, tables_dir))
 
 
+def text_dead_letter_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.text_dead_letter_reasons(_messages(spark, tables_dir))
+
+
 def text_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.text_route_counts(_messages(spark, tables_dir))
 
@@ -96,3 +100,8 @@ TEXT_ROUTE_COUNTS_SQL = (
     "CAST(sum(CASE WHEN route = 'clean' THEN 0 ELSE 1 END) AS BIGINT) AS nb_dead_letter "
     f"FROM ({TEXT_ROUTING_SQL}) GROUP BY key"
 )
+TEXT_DEAD_LETTER_REASONS_SQL = (
+    "SELECT topic_partition, topic_offset, key, v AS value, CASE WHEN v = '' THEN 'empty' "
+    "WHEN length(v) + length(regexp_replace(v, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) > 100 THEN 'too_long' "
+    f"ELSE 'forbidden_word' END AS reason FROM ({_NORMALIZED}) WHERE NOT {_VALID}"
+)
