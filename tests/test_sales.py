@@ -189,3 +189,18 @@ def test_rejected_lines_match_duckdb(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(spark_rows(jobs.sales_rejected_lines(spark, tables_dir)),
                      duckdb_rows(tables_dir, jobs.SALES_REJECTED_LINES_SQL))
+
+
+def test_clean_zone_reads_back_typed(spark, six, tmp_path):
+    zone = str(tmp_path / "clean")
+    enriched = jobs.sales_with_amount(spark, six, zone)
+    back = jobs.read_clean_zone(spark, zone)
+    assert_same_rows(spark_rows(back), spark_rows(enriched.select(*ops.CLEAN_COLUMNS)))
+
+
+def test_clean_zone_bad_number_fails(spark, tmp_path):
+    zone = tmp_path / "bad"
+    zone.mkdir()
+    (zone / "part-0.csv").write_text("id_vente,ville,produit,prix,quantite,montant\n1,A,P,abc,2,3.0\n")
+    with pytest.raises(Exception):
+        jobs.read_clean_zone(spark, str(zone)).collect()

@@ -61,6 +61,24 @@ def sales_with_amount(
     return enriched
 
 
+#: Types of the clean zone's columns when it is read back.
+CLEAN_TYPES = {
+    "id_vente": "string",
+    "ville": "string",
+    "produit": "string",
+    "prix": "double",
+    "quantite": "int",
+    "montant": "double",
+}
+
+
+def read_clean_zone(spark: SparkSession, clean_zone: str) -> DataFrame:
+    """Read the clean zone back by header name with strict casts: a number that
+    does not parse fails the job (ANSI cast) rather than becoming null."""
+    raw = spark.read.option("header", "true").option("escape", '"').csv(clean_zone)
+    return raw.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_TYPES.items()])
+
+
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = ops.accepted_lines(*_inputs(spark, tables_dir))
     return ops.totals_by(lines, "ville").select("ville", "total_montant")
