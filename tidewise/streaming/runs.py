@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 #: Trigger intervals of the monitoring jobs.
@@ -26,3 +27,28 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> Str
     if error is not None:
         raise error
     return query
+
+
+def run_together(spark: SparkSession, queries: list[StreamingQuery], timeout_seconds: int | None = None) -> None:
+    """Wait until any of ``queries`` ends, then stop the others: outputs fed by
+    one source start together and stop together.  Raises the first failure."""
+    spark.streams.awaitAnyTermination(timeout_seconds)
+    for query in queries:
+        if query.isActive:
+            query.processAllAvailable()
+            query.stop()
+    spark.streams.resetTerminated()
+    for query in queries:
+        error = query.exception()
+        if error is not None:
+            raise error
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap), for aggregates whose
+    number of keys outgrows executor memory.  Set before a query first starts;
+    its checkpoint then stays with that provider."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
