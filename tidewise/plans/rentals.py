@@ -263,18 +263,18 @@ def rentals_analysis(
     """
     root = output_dir or session.work_dir(spark, "rentals-analysis")
     rentals = load_rentals(spark, tables_dir)
-    steps = [("schema", None), ("preview", ops.rentals_preview), ("rental_count", ops.rental_count)]
-    steps += STUDY_QUESTIONS
-    summary = []
-    for number, (name, op) in enumerate(steps, start=1):
-        if op is None:
-            schema_rows = [(f.name, f.dataType.simpleString()) for f in rentals.schema.fields]
-            result = spark.createDataFrame(schema_rows, "column string, type string")
-        else:
-            result = op(rentals)
-        path = f"{root}/{number:02d}_{name}"
-        result.write.mode("overwrite").parquet(path)
-        summary.append((number, name, spark.read.parquet(path).count(), path))
+    schema_rows = [(f.name, f.dataType.simpleString()) for f in rentals.schema.fields]
+    answers = [("schema", spark.createDataFrame(schema_rows, "column string, type string"))]
+    answers += [("preview", ops.rentals_preview(rentals)), ("rental_count", ops.rental_count(rentals))]
+    answers += [(name, op(rentals)) for name, op in STUDY_QUESTIONS]
+    paths = [f"{root}/{number:02d}_{name}" for number, (name, _) in enumerate(answers, start=1)]
+
+    def write(result: DataFrame, path: str):
+        return lambda: result.write.mode("overwrite").parquet(path)
+
+    session.run_concurrently([write(result, path) for (_, result), path in zip(answers, paths)])
+    counts = session.run_concurrently([(lambda p=p: spark.read.parquet(p).count()) for p in paths])
+    summary = [(n, name, c, p) for n, ((name, _), c, p) in enumerate(zip(answers, counts, paths), start=1)]
     return spark.createDataFrame(
         summary, "step int, question string, nb_rows bigint, output_path string"
     )

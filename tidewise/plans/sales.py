@@ -172,26 +172,27 @@ def sales_etl(
     sale_files, sale_rows = _inputs(spark, tables_dir)
 
     zones.land_files(landed_lines(sale_files, sale_rows), f"{root}/raw")
-    zones.zone_file_sizes(spark, f"{root}/raw").write.mode("overwrite").parquet(f"{root}/file_sizes")
-    ops.sales_header_check(sale_files).write.mode("overwrite").parquet(f"{root}/header_check")
-
+    sizes = zones.zone_file_sizes(spark, f"{root}/raw")
     acceptance = _stage(ops.file_acceptance(sale_files, sale_rows), f"{root}/acceptance")
-    acceptance.where(~F.col("accepted")).select(
+    rejected = acceptance.where(~F.col("accepted")).select(
         "file_id", "file_name", "reason",
         F.when(F.col("reason") == "number", F.col("bad_lines")).otherwise(F.lit(0)).alias("bad_rows"),
-    ).write.mode("overwrite").parquet(f"{root}/rejected")
-
+    )
     accepted = acceptance.where("accepted").select("file_id", "landed_at")
     clean = _stage(
         ops.with_amount(ops.parse_lines(sale_rows).join(accepted, "file_id")), f"{root}/clean_typed"
     )
-    csv_io.write_csv(clean.select(*ops.CLEAN_COLUMNS), f"{root}/clean")
-
     totals = _stage(ops.totals_by(clean, "ville"), f"{root}/city_totals")
     order = [F.col("first_seen")]
-    documents.write_json_totals(totals, "ville", "total_montant", order, f"{root}/city_totals.json")
-    documents.load_table(totals.select("ville", "total_montant"), table_name, f"{root}/table")
-    documents.write_lines(ops.city_report(totals), f"{root}/report")
+    session.run_concurrently([
+        lambda: sizes.write.mode("overwrite").parquet(f"{root}/file_sizes"),
+        lambda: ops.sales_header_check(sale_files).write.mode("overwrite").parquet(f"{root}/header_check"),
+        lambda: rejected.write.mode("overwrite").parquet(f"{root}/rejected"),
+        lambda: csv_io.write_csv(clean.select(*ops.CLEAN_COLUMNS), f"{root}/clean"),
+        lambda: documents.write_json_totals(totals, "ville", "total_montant", order, f"{root}/city_totals.json"),
+        lambda: documents.load_table(totals.select("ville", "total_montant"), table_name, f"{root}/table"),
+        lambda: documents.write_lines(ops.city_report(totals), f"{root}/report"),
+    ])
     return totals.select("ville", "total_montant")
 
 
@@ -208,10 +209,16 @@ def sales_breakdown(
 
     both = _stage(ops.totals_side_by_side(clean), f"{root}/totals")
     order = [F.col("first_seen")]
-    for section, path in (("ville", "city_totals.json"), ("produit", "product_totals.json")):
+
+    def document(section: str, name: str):
         part = both.where(F.col("section") == section)
-        documents.write_json_totals(part, "name", "total_montant", order, f"{root}/{path}")
-    documents.write_lines(ops.combined_report(both), f"{root}/report")
+        return lambda: documents.write_json_totals(part, "name", "total_montant", order, f"{root}/{name}")
+
+    session.run_concurrently([
+        document("ville", "city_totals.json"),
+        document("produit", "product_totals.json"),
+        lambda: documents.write_lines(ops.combined_report(both), f"{root}/report"),
+    ])
     return both.select("section", "name", "total_montant")
 
 

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 #: Settings every job relies on.  Time zone: hours of day are UTC hours.
 #: ANSI: a cast that cannot be made fails the job instead of yielding null.
 JOB_SETTINGS = {
@@ -53,3 +58,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     never need to clean up after each other.
     """
     return f"{checkpoint_root(spark)}/tidewise/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(actions: list[Callable[[], T]], max_workers: int | None = None) -> list[T]:
+    """Run independent Spark actions from separate threads, so their jobs share
+    the cluster at once instead of queueing; results in the given order.
+
+    The first failure is raised after every action has finished.
+    """
+    if not actions:
+        return []
+    workers = max_workers or min(len(actions), 8)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(action) for action in actions]
+        wait(futures)
+    return [f.result() for f in futures]
