@@ -2,9 +2,10 @@
 ``click_count_messages`` (the published count topic).
 
 The streaming job counts clicks per user (update mode, no watermark), and
-after each micro-batch appends the changed counts to a changelog, merges them
-into a keyed counts table and publishes them as decimal text to the count
-topic.  The displayed total is then read back from that topic: the last valid
+after each micro-batch appends the changed counts to a changelog and
+publishes them as decimal text to the count topic.  The current count of a
+user is its newest changelog row: an aggregate with a partial step, so no
+per-batch rewrite of a table that grows with the number of users.  The displayed total is then read back from that topic: the last valid
 published count.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewise import session, tables
 from tidewise.operators import clicks as ops
 from tidewise.streaming import runs
-from tidewise.streaming.sinks import KeyedTable, read_batches, write_batch
+from tidewise.streaming.sinks import latest_per_key, read_batches, write_batch
 from tidewise.streaming.topics import Topic, read_published, read_topic, write_records
 
 
@@ -82,7 +83,6 @@ class ClickOutputs:
         self.root = root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
         self.changelog = f"{self.root}/changelog"
-        self.counts = KeyedTable(f"{self.root}/counts", ["key"])
         self.published = Topic("click-counts", path=f"{self.root}/click-counts")
         self.display = f"{self.root}/total-clicks"
 
@@ -98,11 +98,8 @@ def start_click_counting(
     counts = ops.click_running_counts(read_topic(spark, source, max_files_per_trigger))
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        write_batch(changed, outputs.changelog, batch_id)
-        outputs.counts.merge(changed, batch_id)
-        write_records(ops.click_count_publish(changed), outputs.published, batch_id)
-        changed.unpersist()
+        written = write_batch(changed, outputs.changelog, batch_id)
+        write_records(ops.click_count_publish(written), outputs.published, batch_id)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -137,7 +134,8 @@ def display_total(spark: SparkSession, outputs: ClickOutputs) -> DataFrame:
 
 
 def final_counts(spark: SparkSession, outputs: ClickOutputs) -> DataFrame:
-    return outputs.counts.current(spark).select("key", "count")
+    """The current count of every user: its newest changelog row."""
+    return latest_per_key(read_batches(spark, outputs.changelog), ["key"], ["count"])
 
 
 def click_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
