@@ -80,7 +80,7 @@ def test_second_batch_emits_only_changed_key(spark, tmp_path):
     _topic(spark, [("u2", "click")], start=10).coalesce(1).write.parquet(str(topic_dir / "b"))
     outputs = jobs.ClickOutputs(str(tmp_path / "out"))
     source = Topic("clicks", path=str(topic_dir / "*"))
-    runs.run_to_end(jobs.start_click_counting(spark, source, outputs, max_files_per_trigger=1))
+    runs.run_to_end(jobs.start_click_counting(spark, source, outputs, trigger=None, max_files_per_trigger=1))
     changelog = sorted(tuple(r) for r in spark.read.parquet(outputs.changelog).select("batch_id", "key", "count").collect())
     assert changelog == [(0, "u1", 2), (0, "u2", 1), (1, "u2", 2)]
     assert sorted(map(tuple, jobs.final_counts(spark, outputs).collect())) == [("u1", 2), ("u2", 2)]

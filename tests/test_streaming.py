@@ -41,7 +41,7 @@ def test_rocksdb_state_store(spark, tmp_path):
         runs.use_rocksdb_state_store(spark)
         _clicks(spark, str(tmp_path / "topic" / "a"), ["u1", "u2", "u2"])
         outputs = click_jobs.ClickOutputs(str(tmp_path / "out"))
-        runs.run_to_end(click_jobs.start_click_counting(spark, Topic("clicks", path=str(tmp_path / "topic" / "*")), outputs))
+        runs.run_to_end(click_jobs.start_click_counting(spark, Topic("clicks", path=str(tmp_path / "topic" / "*")), outputs, trigger=None))
         assert sorted(map(tuple, click_jobs.final_counts(spark, outputs).collect())) == [("u1", 1), ("u2", 2)]
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)

@@ -91,7 +91,7 @@ def start_click_counting(
     spark: SparkSession,
     source: Topic,
     outputs: ClickOutputs,
-    trigger: str | None = None,
+    trigger: str | None = runs.CLICK_TRIGGER,
     max_files_per_trigger: int | None = None,
 ):
     """Start the click-counting stream (see the module docstring)."""
@@ -143,7 +143,7 @@ def click_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None
     displayed total, and return the final count per user."""
     outputs = ClickOutputs(output_dir or session.work_dir(spark, "click-analysis"))
     source = Topic("clicks", path=tables.table_path(tables_dir, tables.CLICK_EVENTS))
-    runs.run_to_end(start_click_counting(spark, source, outputs))
+    runs.run_to_end(start_click_counting(spark, source, outputs, trigger=None))
     display_total(spark, outputs)
     return final_counts(spark, outputs)
 
@@ -157,7 +157,7 @@ def click_counts_changelog(
     """The update stream of click counts: per batch, each changed user's new count."""
     outputs = ClickOutputs(output_dir or session.work_dir(spark, "click-changelog"))
     source = Topic("clicks", path=tables.table_path(tables_dir, tables.CLICK_EVENTS))
-    runs.run_to_end(start_click_counting(spark, source, outputs))
+    runs.run_to_end(start_click_counting(spark, source, outputs, trigger=None))
     return read_batches(spark, outputs.changelog).select("batch_id", "key", "count")
 
 

@@ -39,7 +39,7 @@ def start_text_routing(
     source: Topic,
     output_dir: str,
     checkpoint_dir: str,
-    trigger: str | None = None,
+    trigger: str | None = runs.CONTINUOUS_TRIGGER,
 ):
     """Start the routing stream: read the topic once, write clean and dead-letter
     records in one pass to ``output_dir/route=clean`` and
@@ -60,7 +60,7 @@ def text_routing(spark: SparkSession, tables_dir: str, output_dir: str | None =
     and return every routed record."""
     root = output_dir or session.work_dir(spark, "text-routing")
     source = Topic("text-input", path=tables.table_path(tables_dir, tables.TEXT_MESSAGES))
-    runs.run_to_end(start_text_routing(spark, source, f"{root}/topics", f"{root}/checkpoint"))
+    runs.run_to_end(start_text_routing(spark, source, f"{root}/topics", f"{root}/checkpoint", trigger=None))
     return spark.read.parquet(f"{root}/topics").select(
         "topic_partition", "topic_offset", "key", "value", "route"
     )

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 #: Trigger intervals of the monitoring jobs.
 SENSOR_TRIGGER = "10 seconds"
 CLICK_TRIGGER = "1 second"
+#: Start the next batch as soon as the previous one ends (a continuously fed topic).
+CONTINUOUS_TRIGGER = "0 seconds"
 
 
 def with_trigger(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
