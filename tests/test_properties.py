@@ -110,3 +110,51 @@ def test_count_rules(spark, values):
     got = {r.topic_offset: r["count"] for r in click_ops.click_count_parse(_topic(spark, values)).collect()}
     for i, v in enumerate(values):
         assert got.get(i) == python_long(v), repr(v)
+
+
+def python_float_or_none(text):
+    if text is None:
+        return None
+    try:
+        return float(text)
+    except ValueError:
+        return None
+
+
+def python_int32_or_none(text):
+    if text is None:
+        return None
+    try:
+        value = int(text)
+    except ValueError:
+        return None
+    return value if -(2**31) <= value < 2**31 else None
+
+
+_SALE_NUMBER = st.one_of(
+    st.none(),
+    st.floats(allow_nan=True, allow_infinity=True).map(repr),
+    st.integers(-(2**33), 2**33).map(str),
+    st.text(st.sampled_from(list("0123456789+-._eE ,\t\xa0٣")), max_size=14),
+    st.lists(st.sampled_from(["nan", "inf", "ity", "N/A", "+", "-", " ", "1", "_", "INF", "Infinity"]), max_size=4).map("".join),
+)
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(_SALE_NUMBER, _SALE_NUMBER), min_size=60, max_size=90))
+def test_sales_numbers_follow_python(spark, values):
+    from pyspark.sql import functions as F
+
+    from tidewise.functions.numbers import python_float, python_int32
+
+    df = spark.createDataFrame([(i, p, q) for i, (p, q) in enumerate(values)], "i int, p string, q string")
+    got = {r.i: (r.fp, r.iq) for r in df.select("i", python_float(F.col("p")).alias("fp"),
+                                                   python_int32(F.col("q")).alias("iq")).collect()}
+    for i, (p, q) in enumerate(values):
+        fp, iq = got[i]
+        expected = python_float_or_none(p)
+        if expected is None or fp is None:
+            assert fp is None and expected is None, repr(p)
+        else:
+            assert (math.isnan(fp) and math.isnan(expected)) or fp == expected, repr(p)
+        assert iq == python_int32_or_none(q), repr(q)
