@@ -91,3 +91,11 @@ def test_publish_one_record_per_click(spark, sf001, tmp_path):
     published = jobs.click_events_publish(spark, sf001, str(tmp_path / "t"))
     assert published.count() == tables.load(spark, sf001, tables.CLICK_EVENTS).count()
     assert {r.value for r in published.select("value").distinct().collect()} == {"click"}
+
+
+def test_changelog_latest_equals_counts(spark, sf001, tmp_path):
+    from tidewise.streaming.sinks import latest_per_key
+
+    changelog = jobs.click_counts_changelog(spark, sf001, str(tmp_path / "c"))
+    latest = latest_per_key(changelog, ["key"], ["count"])
+    assert_same_rows(spark_rows(latest), spark_rows(jobs.click_running_counts(spark, sf001)))

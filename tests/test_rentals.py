@@ -113,11 +113,20 @@ def test_csv_round_trip_keeps_padding_and_nulls(spark, tmp_path):
     assert_same_rows(spark_rows(back), spark_rows(df))
 
 
-def test_analysis_writes_every_answer(spark, sf0001, tmp_path):
-    summary = jobs.rentals_analysis(spark, sf0001, str(tmp_path / "study")).collect()
+def test_analysis_writes_every_answer(spark, sf001, tmp_path):
+    summary = jobs.rentals_analysis(spark, sf001, str(tmp_path / "study")).collect()
     assert [r.question for r in summary][:3] == ["schema", "preview", "rental_count"]
     assert len(summary) == 3 + len(jobs.STUDY_QUESTIONS)
-    assert all(r.nb_rows >= 0 for r in summary)
+    rentals = jobs.load_rentals(spark, sf001)
+    answers = dict(jobs.STUDY_QUESTIONS, preview=ops.rentals_preview, rental_count=ops.rental_count)
+    for row in summary:
+        written = spark_rows(spark.read.parquet(row.output_path))
+        assert len(written) == row.nb_rows
+        if row.question == "schema":
+            assert sorted(written) == [(i, f.name, f.dataType.simpleString())
+                                       for i, f in enumerate(rentals.schema.fields, 1)]
+        else:
+            assert_same_rows(written, spark_rows(answers[row.question](rentals)))
 
 
 def test_plans_have_no_python_evaluation(spark, sf001):

@@ -263,8 +263,8 @@ def rentals_analysis(
     """
     root = output_dir or session.work_dir(spark, "rentals-analysis")
     rentals = load_rentals(spark, tables_dir)
-    schema_rows = [(f.name, f.dataType.simpleString()) for f in rentals.schema.fields]
-    answers = [("schema", spark.createDataFrame(schema_rows, "column string, type string"))]
+    schema_rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(rentals.schema.fields, 1)]
+    answers = [("schema", spark.createDataFrame(schema_rows, "position int, column string, type string"))]
     answers += [("preview", ops.rentals_preview(rentals)), ("rental_count", ops.rental_count(rentals))]
     answers += [(name, op(rentals)) for name, op in STUDY_QUESTIONS]
     paths = [f"{root}/{number:02d}_{name}" for number, (name, _) in enumerate(answers, start=1)]
