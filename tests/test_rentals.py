@@ -24,6 +24,7 @@ ORACLE_CASES = [
     (jobs.rentals_with_start_hour, jobs.RENTALS_WITH_START_HOUR_SQL, False),
     (jobs.rentals_per_hour, jobs.RENTALS_PER_HOUR_SQL, True),
     (jobs.rentals_in_hours, jobs.RENTALS_IN_HOURS_SQL, False),
+    (jobs.rentals_per_station_hour, jobs.RENTALS_PER_STATION_HOUR_SQL, False),
     (jobs.morning_rentals_per_station, jobs.MORNING_RENTALS_PER_STATION_SQL, False),
     (jobs.busiest_morning_station, jobs.BUSIEST_MORNING_STATION_SQL, True),
     (jobs.avg_rider_age, jobs.AVG_RIDER_AGE_SQL, False),

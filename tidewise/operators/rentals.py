@@ -96,6 +96,14 @@ def rentals_per_hour(rentals: DataFrame) -> DataFrame:
     )
 
 
+def rentals_per_station_hour(rentals: DataFrame) -> DataFrame:
+    """Rentals per start station and UTC start hour: each station's hourly
+    profile, for finding its own peak hours."""
+    return rentals.groupBy("start_station", start_hour().alias("start_hour")).agg(
+        F.count(F.lit(1)).alias("nb_rentals")
+    )
+
+
 def rentals_in_hours(
     rentals: DataFrame, from_hour: int = MORNING_FROM_HOUR, to_hour: int = MORNING_TO_HOUR
 ) -> DataFrame:

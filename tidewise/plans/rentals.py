@@ -103,6 +103,16 @@ RENTALS_PER_HOUR_SQL = (
 )
 
 
+def rentals_per_station_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.rentals_per_station_hour(load_rentals(spark, tables_dir))
+
+
+RENTALS_PER_STATION_HOUR_SQL = (
+    "SELECT start_station, CAST(hour(start_time AT TIME ZONE 'UTC') AS INTEGER) AS start_hour, "
+    "count(*) AS nb_rentals FROM bike_rentals GROUP BY 1, 2"
+)
+
+
 def rentals_in_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rentals_in_hours(load_rentals(spark, tables_dir))
 
