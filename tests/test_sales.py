@@ -204,3 +204,22 @@ def test_clean_zone_bad_number_fails(spark, tmp_path):
     (zone / "part-0.csv").write_text("id_vente,ville,produit,prix,quantite,montant\n1,A,P,abc,2,3.0\n")
     with pytest.raises(Exception):
         jobs.read_clean_zone(spark, str(zone)).collect()
+
+
+def test_zone_audit_fails_on_missing_or_empty_zone(spark, tmp_path):
+    from tidewise.sources import zones
+
+    with pytest.raises(Exception):
+        zones.zone_file_sizes(spark, str(tmp_path / "missing"))
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(Exception):
+        zones.zone_file_sizes(spark, str(tmp_path / "empty"))
+
+
+def test_zone_audit_reports_landed_sizes(spark, six, tmp_path):
+    from tidewise.sources import zones
+
+    zone = str(tmp_path / "raw")
+    jobs.sales_raw_landing(spark, six, zone)
+    sizes = zones.zone_file_sizes(spark, zone).collect()
+    assert len(sizes) == 1 and sizes[0].size_bytes > len(HEADER)
