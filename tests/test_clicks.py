@@ -16,6 +16,7 @@ from .conftest import assert_same_rows, duckdb_rows, spark_rows
 
 ORACLE_CASES = [
     (jobs.click_running_counts, jobs.CLICK_RUNNING_COUNTS_SQL),
+    (jobs.click_counts_per_day, jobs.CLICK_COUNTS_PER_DAY_SQL),
     (jobs.click_count_publish, jobs.CLICK_COUNT_PUBLISH_SQL),
     (jobs.click_count_parse, jobs.CLICK_COUNT_PARSE_SQL),
     (jobs.click_count_rejects, jobs.CLICK_COUNT_REJECTS_SQL),

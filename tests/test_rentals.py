@@ -134,3 +134,19 @@ def test_plans_have_no_python_evaluation(spark, sf001):
     for job, _, _ in ORACLE_CASES:
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from tidewise.functions.time import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2026, 4, 1, 23, 30, tzinfo=dt.timezone.utc),),
+                                (dt.datetime(1969, 12, 31, 23, 0, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = [r[0] for r in df.select(utc_date(F.col("ts"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.date(2026, 4, 1), dt.date(1969, 12, 31)]

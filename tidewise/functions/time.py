@@ -13,3 +13,9 @@ def utc_hour(ts: Column) -> Column:
     """Hour of day (0..23) of a timestamp on the UTC clock; null stays null."""
     micros = F.unix_micros(ts)
     return F.floor(F.pmod(micros, F.lit(_MICROS_PER_DAY)) / _MICROS_PER_HOUR).cast("int")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp on the UTC clock; null stays null."""
+    days = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)

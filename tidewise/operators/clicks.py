@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewise.functions.numbers import java_long
+from tidewise.functions.time import utc_date
 from tidewise.operators.rows import keep_computed
 
 _RECORD = ["topic_partition", "topic_offset", "event_time", "key"]
@@ -33,6 +34,16 @@ def click_running_counts(events: DataFrame) -> DataFrame:
     return counted_clicks(events).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
+def click_counts_per_day(events: DataFrame) -> DataFrame:
+    """Clicks per user key and UTC day of the producer time, counted as the
+    running counts are (null key or value skipped, any value a click)."""
+    return (
+        counted_clicks(events)
+        .groupBy("key", utc_date(F.col("event_time")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("nb_clicks"))
+    )
+
+
 def click_count_publish(counts: DataFrame) -> DataFrame:
     """Counts as keyed text messages: the count in plain decimal digits."""
     return counts.select("key", F.col("count").cast("string").alias("value"))

@@ -39,6 +39,16 @@ CLICK_RUNNING_COUNTS_SQL = (
 )
 
 
+def click_counts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.click_counts_per_day(_events(spark, tables_dir))
+
+
+CLICK_COUNTS_PER_DAY_SQL = (
+    "SELECT key, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS nb_clicks "
+    "FROM click_events WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2"
+)
+
+
 def click_count_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.click_count_publish(ops.click_running_counts(_events(spark, tables_dir)))
 
