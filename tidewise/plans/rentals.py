@@ -11,6 +11,7 @@ from tidewise.sources import csv as csv_io
 
 
 def load_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rental table as stored."""
     return tables.load(spark, tables_dir, tables.BIKE_RENTALS)
 
 

@@ -80,11 +80,13 @@ def read_clean_zone(spark: SparkSession, clean_zone: str) -> DataFrame:
 
 
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per exact city value (null as '') over the lines of accepted files."""
     lines = ops.accepted_lines(*_inputs(spark, tables_dir))
     return ops.totals_by(lines, "ville").select("ville", "total_montant")
 
 
 def revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per exact product value (null as '') over the lines of accepted files."""
     lines = ops.accepted_lines(*_inputs(spark, tables_dir))
     return ops.totals_by(lines, "produit").select("produit", "total_montant")
 
