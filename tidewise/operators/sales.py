@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewise.functions.formatting import report_amount
 from tidewise.functions.numbers import python_float, python_int32
+from tidewise.operators.rows import keep_computed
 from tidewise.tables import SALES_HEADER
 
 #: Columns of the clean zone, in file order.
@@ -117,21 +118,17 @@ def sales_rejected_lines(sale_files: DataFrame, sale_rows: DataFrame) -> DataFra
     rejected = file_acceptance(sale_files, sale_rows).where(F.col("reason") == "number").select(
         "file_id", "file_name"
     )
-    typed = sale_rows.select(
-        "file_id", "line_no", "prix", "quantite",
-        python_float(F.col("prix")).isNull().alias("bad_prix"),
-        python_int32(F.col("quantite")).isNull().alias("bad_quantite"),
-    )
+    bad_prix = python_float(F.col("prix")).isNull()
+    bad_quantite = python_int32(F.col("quantite")).isNull()
     bad_field = (
-        F.when(F.col("bad_prix") & F.col("bad_quantite"), F.lit("both"))
-        .when(F.col("bad_prix"), F.lit("prix"))
-        .when(F.col("bad_quantite"), F.lit("quantite"))
-    )
-    return (
-        typed.select("file_id", "line_no", "prix", "quantite", bad_field.alias("bad_field"))
-        .where(F.col("bad_field").isNotNull())
-        .join(rejected, "file_id")
-        .select("file_id", "file_name", "line_no", "prix", "quantite", "bad_field")
+        F.when(bad_prix & bad_quantite, F.lit("both"))
+        .when(bad_prix, F.lit("prix"))
+        .when(bad_quantite, F.lit("quantite"))
+    )
+    columns = [F.col(c) for c in ("file_id", "line_no", "prix", "quantite")] + [bad_field.alias("bad_field")]
+    bad_lines = keep_computed(sale_rows, columns, lambda r: r["bad_field"].isNotNull())
+    return bad_lines.join(rejected, "file_id").select(
+        "file_id", "file_name", "line_no", "prix", "quantite", "bad_field"
     )
 
 
