@@ -18,7 +18,7 @@ from tidewise.operators import weather as weather_ops
 
 from .test_weather import java_parse
 
-SETTINGS = settings(max_examples=5, derandomize=True, deadline=None,
+SETTINGS = settings(max_examples=15, derandomize=True, deadline=None,
                     suppress_health_check=list(HealthCheck))
 
 _TEXT_ALPHABET = st.sampled_from(

@@ -66,3 +66,32 @@ def test_keyed_table_replayed_batch_is_unchanged(spark, tmp_path):
     first = sorted(map(tuple, table.current(spark).collect()))
     table.merge(spark.createDataFrame([("a", 2)], schema), 1)
     assert sorted(map(tuple, table.current(spark).collect())) == first == [("a", 2), ("b", 1)]
+
+
+def test_run_concurrently_keeps_order_and_raises_after_all():
+    import threading
+
+    from tidewise.session import run_concurrently
+
+    done = []
+    lock = threading.Lock()
+
+    def ok(i):
+        def action():
+            with lock:
+                done.append(i)
+            return i * i
+        return action
+
+    assert run_concurrently([ok(i) for i in range(5)]) == [0, 1, 4, 9, 16]
+
+    def fail():
+        raise ValueError("made-up failure for the test")
+
+    done.clear()
+    try:
+        run_concurrently([ok(1), fail, ok(2)])
+        raise AssertionError("expected a failure")
+    except ValueError:
+        pass
+    assert sorted(done) == [1, 2]
