@@ -223,3 +223,11 @@ def test_zone_audit_reports_landed_sizes(spark, six, tmp_path):
     jobs.sales_raw_landing(spark, six, zone)
     sizes = zones.zone_file_sizes(spark, zone).collect()
     assert len(sizes) == 1 and sizes[0].size_bytes > len(HEADER)
+
+
+def test_json_document_without_keys(spark, tmp_path):
+    tdir = _tables(spark, tmp_path, [(1, "f.csv", T0, 1, "bad,header")], [(1, 2, "1", "A", "P", "1", "1")])
+    target = str(tmp_path / "doc")
+    assert jobs.city_totals_json(spark, tdir, target).count() == 0
+    part = [f for f in os.listdir(target) if f.startswith("part-")][0]
+    assert open(os.path.join(target, part), encoding="utf-8").read() == "{}\n"

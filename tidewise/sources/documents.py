@@ -57,8 +57,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_totals(df: DataFrame, key: str, value: str, order: list[Column], path: str) -> None:
-    """Write ``df`` as one JSON object mapping ``key`` to ``value``."""
-    write_lines(json_object_lines(df, key, value, order), path)
+    """Write ``df`` as one JSON object mapping ``key`` to ``value`` (``{}`` when
+    there is no key, as an indenting JSON writer prints an empty object)."""
+    if df.isEmpty():
+        lines = df.sparkSession.createDataFrame([(1, "{}")], "line_no int, line string")
+    else:
+        lines = json_object_lines(df, key, value, order)
+    write_lines(lines, path)
 
 
 def read_json_totals(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
