@@ -14,6 +14,7 @@ ORACLE_CASES = [
     (jobs.text_clean_route, jobs.TEXT_CLEAN_ROUTE_SQL),
     (jobs.text_dead_letter_route, jobs.TEXT_DEAD_LETTER_ROUTE_SQL),
     (jobs.text_route_counts, jobs.TEXT_ROUTE_COUNTS_SQL),
+    (jobs.text_rejection_trend, jobs.TEXT_REJECTION_TREND_SQL),
     (jobs.text_routing, jobs.TEXT_ROUTING_SQL),
 ]
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewise.functions.text import contains_any, normalize_text, utf16_length
+from tidewise.functions.time import utc_date
 from tidewise.operators.rows import keep_computed
 
 #: Words that send a message to the dead letter, matched as substrings of the
@@ -87,3 +88,13 @@ def text_dead_letter_reasons(messages: DataFrame) -> DataFrame:
     columns = [F.col(c) for c in _COLUMNS] + [normalize_text(F.col("value")).alias("value")]
     rejected = keep_computed(messages, columns, lambda r: ~is_valid(r["value"]))
     return rejected.withColumn("reason", rejection_reason(F.col("value")))
+
+
+def text_rejection_trend(messages: DataFrame) -> DataFrame:
+    """Clean and dead-letter counts per message key and UTC day of the producer
+    time, to catch a source that starts sending bad text."""
+    valid = is_valid(normalize_text(F.col("value"))).cast("long")
+    flagged = messages.select("key", utc_date(F.col("event_time")).alias("day"), valid.alias("ok"))
+    return flagged.groupBy("key", "day").agg(
+        F.sum("ok").alias("nb_clean"), F.sum(1 - F.col("ok")).alias("nb_dead_letter")
+    )

@@ -30,6 +30,10 @@ def text_dead_letter_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.text_dead_letter_reasons(_messages(spark, tables_dir))
 
 
+def text_rejection_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.text_rejection_trend(_messages(spark, tables_dir))
+
+
 def text_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.text_route_counts(_messages(spark, tables_dir))
 
@@ -105,3 +109,9 @@ TEXT_DEAD_LETTER_REASONS_SQL = (
     "WHEN length(v) + length(regexp_replace(v, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) > 100 THEN 'too_long' "
     f"ELSE 'forbidden_word' END AS reason FROM ({_NORMALIZED}) WHERE NOT {_VALID}"
 )
+TEXT_REJECTION_TREND_SQL = (
+    "SELECT key, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, "
+    f"CAST(sum(CASE WHEN {_VALID} THEN 1 ELSE 0 END) AS BIGINT) AS nb_clean, "
+    f"CAST(sum(CASE WHEN {_VALID} THEN 0 ELSE 1 END) AS BIGINT) AS nb_dead_letter "
+    f"FROM (SELECT key, event_time, {_normalize_sql('value')} AS v FROM text_messages) GROUP BY 1, 2"
+)
