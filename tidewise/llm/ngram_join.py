@@ -9,7 +9,9 @@ computed:
    n-grams in a common order (here rarest first), so classes that share none
    fall into different blocks.  Links between candidates need not hold yet.
 3. Within a block, overlap counts are accumulated over slices of its n-grams
-   and pairs below the bound that follows from the two set sizes are dropped.
+   and pairs below the bound that follows from the two set sizes are dropped:
+   once with the first few n-grams, which splits most blocks up, and then with
+   all n-grams of what is left.
 
 Large blocks are cut into tiles, one per pair of row ranges, so that no task
 holds more than two ranges of sets.
@@ -33,14 +35,14 @@ TILE_ROWS = 512
 #: N-grams in one slice of a tile's product.
 SLICE_COLUMNS = 2048
 #: An n-gram counts as common if it is in at least one of this many texts.
-COMMON_SHARE = 2000
+COMMON_SHARE = 20_000
 
 
 def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     """Hashes of the n-grams that very many texts share, most frequent last.
 
     Each batch of texts reports those in at least one of ``COMMON_SHARE`` of its
-    rows (and in four), and Spark adds the reports up over all texts.  The list
+    rows (and in three), and Spark adds the reports up over all texts.  The list
     only orders n-grams, which the result does not depend on.  It holds at most
     ``COMMON_SHARE`` times the mean set size.
     """
@@ -49,7 +51,7 @@ def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             values, _ = shingle_sets(batch.column(0), words)
             values, counts = np.unique(values, return_counts=True)
-            often = counts >= max(4, batch.num_rows / COMMON_SHARE)
+            often = counts >= max(3, batch.num_rows / COMMON_SHARE)
             yield pa.record_batch([values[often].view(np.int64), counts[often]], ["ngram", "texts"])
 
     total = docs.count()
@@ -117,34 +119,71 @@ def candidate_blocks(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(chained.select("a", "b")).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
 
 
+def tiled(members: DataFrame, columns: list[str]) -> DataFrame:
+    """``members`` (``set_id``, ``block`` and others) once for each tile of their block that needs them."""
+    sizes = members.groupBy("block").agg(F.ceil(F.countDistinct("set_id") / TILE_ROWS).alias("ranges"))
+    return (
+        members.join(sizes, "block")
+        .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("ranges")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ranges") - 1)))
+        .select("block", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "set_id", *columns)
+    )
+
+
+def likely_blocks(candidates: DataFrame, percent: int) -> DataFrame:
+    """Smaller blocks, from the overlaps of the first n-grams alone.
+
+    ``candidates`` has ``block``, ``set_id``, ``n_shingles`` and ``first``.  All n-grams
+    that two sets share beyond the first ones are among the others of one of
+    them, which bounds their overlap from above.
+    """
+
+    def product(table: pa.Table) -> pa.Table:
+        ids, sizes = table["set_id"].to_numpy(), table["n_shingles"].to_numpy()
+        first = table["first"].combine_chunks()
+        bounds = np.concatenate([[0], np.cumsum(first.value_lengths().to_numpy())])
+        a, b = linked_rows(first.flatten().to_numpy(), bounds, sizes, percent)
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    links = tiled(candidates, ["n_shingles", "first"]).groupBy("block", "row", "column").applyInArrow(product, "a long, b long")
+    return connected_components(links).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
+
+
 def linked_sets(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join up all classes of a tile that are linked in it.
 
-    ``members`` has ``block``, ``set_id`` and one ``text`` per class.
+    ``members`` has ``block``, ``set_id`` and ``text``.  A text that is not of its class (as
+    happens where numbers repeat) and a second one of a class are passed over.
     """
-    sizes = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("ranges"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("ranges"))
-    tiled = (
-        members.join(sizes, "block")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ranges") - 1)))
-        .select("block", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "set_id", "text")
-    )
 
     def product(table: pa.Table) -> pa.Table:
         ids = table["set_id"].to_numpy()
         values, bounds = shingle_sets(table["text"].combine_chunks(), words)
-        a, b = linked_rows(values, bounds, percent)
+        own = np.array([set_id(values[s:e].view(np.int64)) if s < e else 0 for s, e in zip(bounds[:-1], bounds[1:])], np.int64)
+        once = np.zeros(len(ids), bool)
+        once[np.unique(ids, return_index=True)[1]] = True
+        right = own == ids
+        if not np.all(right & once):
+            rows = np.flatnonzero(right)
+            rows = rows[np.unique(ids[rows], return_index=True)[1]]
+            values = np.concatenate([values[:0], *(values[bounds[r] : bounds[r + 1]] for r in rows)])
+            bounds, ids = np.concatenate([[0], np.cumsum(np.diff(bounds)[rows])]), ids[rows]
+        a, b = linked_rows(values, bounds, np.diff(bounds), percent)
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    return tiled.groupBy("block", "row", "column").applyInArrow(product, "a long, b long")
+    return tiled(members, ["text"]).groupBy("block", "row", "column").applyInArrow(product, "a long, b long")
+
 
+def linked_rows(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join up all rows whose sets may reach the similarity, by the product of the incidence matrix.
 
-def linked_rows(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of rows whose sets reach the similarity, from the product of the incidence matrix."""
-    sizes, count = np.diff(bounds), len(bounds) - 1
+    ``values`` holds all or the first n-grams of each row, ``sizes`` how many it has.
+    Each row is paired with the first one that it is linked with, directly or
+    over others.
+    """
+    listed, count = np.diff(bounds), len(bounds) - 1
     _, column, shared = np.unique(values, return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(count), sizes)
+    row = np.repeat(np.arange(count), listed)
     used = shared[column] > 1
     column, row = (np.cumsum(shared > 1) - 1)[column[used]], row[used]
     order = np.argsort(column, kind="stable")
@@ -156,11 +195,17 @@ def linked_rows(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[n
         part = np.zeros((count, min(SLICE_COLUMNS, width - start)), np.float32)
         part[row[low:high], column[low:high] - start] = 1
         overlap += part @ part.T
-    overlap = np.triu(overlap, 1).astype(np.int64)
     a, b = np.nonzero(overlap)
-    common = overlap[a, b]
-    linked = 100 * common >= percent * (sizes[a] + sizes[b] - common)
-    return a[linked], b[linked]
+    most = overlap[a, b].astype(np.int64) + np.maximum((sizes - listed)[a], (sizes - listed)[b])
+    linked = 100 * most >= percent * (sizes[a] + sizes[b] - most)
+    a, b = a[linked], b[linked]
+    first, before = np.arange(count), None
+    while before is None or np.any(first != before):
+        before = first.copy()
+        np.minimum.at(first, a, before[b])
+        first = first[first]
+    rows = np.flatnonzero(first != np.arange(count))
+    return rows, first[rows]
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -180,12 +225,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, percent: int = 85) ->
     sets = stored(document_sets(docs, words, percent, common), "ngram-sets")
     with_set = sets.where("set_id is not null")
     classes = with_set.groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
-    one_each = with_set.dropDuplicates(["set_id"])
-    blocks = stored(candidate_blocks(one_each, percent), "ngram-blocks")
-    chosen = blocks.join(classes, "set_id")
-    texts = chosen.join(docs.select(F.col("doc_id").cast("long").alias("smallest"), "text"), "smallest")
-    members = with_own_text(texts, words)
-    groups = connected_components(linked_sets(members, words, percent))
+    one_each = with_set.dropDuplicates(["set_id"]).select("set_id", "n_shingles", "first")
+    blocks = candidate_blocks(one_each, percent)
+    blocks = stored(likely_blocks(blocks.join(one_each, "set_id"), percent), "ngram-blocks")
+    numbers = blocks.join(classes, "set_id").select("set_id", "block", F.col("smallest").alias("doc_id"))
+    texts = numbers.join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
+    groups = connected_components(linked_sets(texts, words, percent))
     tied = groups.join(classes, groups["node"] == classes["set_id"]).select("root", "set_id", "smallest")
     lowest = tied.groupBy("root").agg(F.min("smallest").alias("component_id"))
     tied = tied.join(lowest, "root").select("set_id", "root", "component_id")
@@ -212,20 +257,6 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     return keyed.join(kept, same).dropDuplicates(["_kept_id", "_kept_key"]).select(*map(quoted, docs.columns))
 
 
-def with_own_text(texts: DataFrame, words: int) -> DataFrame:
-    """``texts`` once per class, without rows whose text is not that of the class (a repeated ``doc_id``)."""
-
-    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, bounds = shingle_sets(batch.column(2), words)
-            values = values.view(np.int64)
-            same = [s < e and set_id(values[s:e]) == k for s, e, k in zip(bounds[:-1], bounds[1:], batch.column(1).to_pylist())]
-            yield batch.filter(pa.array(same, pa.bool_()))
-
-    own = texts.select("block", "set_id", "text").mapInArrow(checked, "block long, set_id long, text string")
-    return own.dropDuplicates(["set_id"])
-
-
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 4-word runs."""
     return near_duplicate_groups(load(spark, tables_dir, "documents"))
