@@ -31,18 +31,20 @@ from tidewise.llm.storage import load, quoted, stored
 from tidewise.llm.words import shingle_sets
 
 #: Sets in one row range of a tile.
-TILE_ROWS = 512
+TILE_ROWS = 1024
+#: N-grams of each set that are compared before its text is: the more, the tighter the bound.
+LISTED = 96
 #: N-grams in one slice of a tile's product.
 SLICE_COLUMNS = 2048
 #: An n-gram counts as common if it is in at least one of this many texts.
-COMMON_SHARE = 20_000
+COMMON_SHARE = 60_000
 
 
 def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     """Hashes of the n-grams that very many texts share, most frequent last.
 
     Each batch of texts reports those in at least one of ``COMMON_SHARE`` of its
-    rows (and in three), and Spark adds the reports up over all texts.  The list
+    rows (and in two), and Spark adds the reports up over all texts.  The list
     only orders n-grams, which the result does not depend on.  It holds at most
     ``COMMON_SHARE`` times the mean set size.
     """
@@ -51,7 +53,7 @@ def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             values, _ = shingle_sets(batch.column(0), words)
             values, counts = np.unique(values, return_counts=True)
-            often = counts >= max(3, batch.num_rows / COMMON_SHARE)
+            often = counts >= max(2, batch.num_rows / COMMON_SHARE)
             yield pa.record_batch([values[often].view(np.int64), counts[often]], ["ngram", "texts"])
 
     total = docs.count()
@@ -78,7 +80,7 @@ def document_sets(docs: DataFrame, words: int, percent: int, common: np.ndarray)
             ids, firsts = [], []
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 own, count = values[start:end], end - start
-                keep = count - -(-percent * count // 100) + 1
+                keep = max(LISTED, needed(count, percent))
                 late = order[start:end]
                 chosen = own[np.argsort(late, kind="stable")[:keep]] if late.any() else own[:keep]
                 ids.append(set_id(own) if count else None)
@@ -95,6 +97,11 @@ def document_sets(docs: DataFrame, words: int, percent: int, common: np.ndarray)
     )
 
 
+def needed(count: int, percent: int) -> int:
+    """How many n-grams of a set of ``count`` must be looked up so that no similar set is missed."""
+    return count - -(-percent * count // 100) + 1
+
+
 def set_id(values: np.ndarray) -> int:
     """A 64-bit hash of a set of n-grams given in ascending order."""
     import xxhash
@@ -108,7 +115,9 @@ def candidate_blocks(sets: DataFrame, percent: int) -> DataFrame:
     Classes that share a listed n-gram are chained in order of their size, and
     the chain is cut where the next one is too large for the similarity.
     """
-    listed = sets.select("set_id", "n_shingles", F.explode("first").alias("ngram"))
+    count = F.col("n_shingles")
+    needed = count - F.floor((count * percent + 99) / 100) + 1
+    listed = sets.select("set_id", "n_shingles", F.explode(F.slice("first", F.lit(1), needed.cast("int"))).alias("ngram"))
     by_size = Window.partitionBy("ngram").orderBy("n_shingles", "set_id")
     chained = listed.select(
         F.col("set_id").alias("a"),
