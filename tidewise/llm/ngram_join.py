@@ -31,11 +31,13 @@ from tidewise.llm.storage import load, quoted, stored
 from tidewise.llm.words import shingle_sets
 
 #: Sets in one row range of a tile.
-TILE_ROWS = 1024
+TILE_ROWS = 512
 #: N-grams of each set that are compared before its text is: the more, the tighter the bound.
 LISTED = 96
 #: N-grams in one slice of a tile's product.
 SLICE_COLUMNS = 2048
+#: N-grams in more rows of a tile than this are multiplied as a dense matrix, others pair by pair.
+SPARSE_ROWS = 64
 #: An n-gram counts as common if it is in at least one of this many texts.
 COMMON_SHARE = 60_000
 
@@ -131,11 +133,14 @@ def candidate_blocks(sets: DataFrame, percent: int) -> DataFrame:
 def tiled(members: DataFrame, columns: list[str]) -> DataFrame:
     """``members`` (``set_id``, ``block`` and others) once for each tile of their block that needs them."""
     sizes = members.groupBy("block").agg(F.ceil(F.countDistinct("set_id") / TILE_ROWS).alias("ranges"))
+    # A fixed number of partitions: the work on a tile is large for its bytes, so they must not be merged.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         members.join(sizes, "block")
         .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("ranges")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ranges") - 1)))
         .select("block", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "set_id", *columns)
+        .repartition(partitions, "block", "row", "column")
     )
 
 
@@ -194,10 +199,12 @@ def linked_rows(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, perce
     _, column, shared = np.unique(values, return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(count), listed)
     used = shared[column] > 1
-    column, row = (np.cumsum(shared > 1) - 1)[column[used]], row[used]
-    order = np.argsort(column, kind="stable")
+    column, row = column[used], row[used]
+    order = np.lexsort((row, column))
     column, row = column[order], row[order]
-    overlap = np.zeros((count, count), np.float32)
+    rare = shared[column] <= SPARSE_ROWS
+    overlap = rare_overlaps(column[rare], row[rare], count)
+    column, row = np.unique(column[~rare], return_inverse=True)[1], row[~rare]
     width = int(column[-1]) + 1 if len(column) else 0
     for start in range(0, width, SLICE_COLUMNS):
         low, high = np.searchsorted(column, [start, start + SLICE_COLUMNS])
@@ -217,6 +224,18 @@ def linked_rows(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, perce
     return rows, first[rows]
 
 
+def rare_overlaps(column: np.ndarray, row: np.ndarray, count: int) -> np.ndarray:
+    """Common n-grams of every two rows, from entries sorted by n-gram and row."""
+    overlap = np.zeros((count, count), np.float32)
+    for ahead in range(1, SPARSE_ROWS):
+        same = np.flatnonzero(column[ahead:] == column[:-ahead])
+        if not len(same):
+            break
+        pairs, times = np.unique(row[same] * count + row[same + ahead], return_counts=True)
+        overlap.ravel()[pairs] += times
+    return overlap + overlap.T
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """The group of near-identical texts that each document is in.
 
