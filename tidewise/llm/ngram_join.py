@@ -31,7 +31,7 @@ from tidewise.llm.storage import load, quoted, stored
 from tidewise.llm.words import shingle_sets
 
 #: Sets in one row range of a tile.
-TILE_ROWS = 512
+TILE_ROWS = 2048
 #: N-grams of each set that are compared before its text is: the more, the tighter the bound.
 LISTED = 96
 #: N-grams in one slice of a tile's product.
@@ -211,14 +211,16 @@ def linked_rows(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, perce
         part = np.zeros((count, min(SLICE_COLUMNS, width - start)), np.float32)
         part[row[low:high], column[low:high] - start] = 1
         overlap += part @ part.T
-    a, b = np.nonzero(overlap)
-    most = overlap[a, b].astype(np.int64) + np.maximum((sizes - listed)[a], (sizes - listed)[b])
-    linked = 100 * most >= percent * (sizes[a] + sizes[b] - most)
-    a, b = a[linked], b[linked]
+    linked, rest = np.zeros((count, count), bool), sizes - listed
+    for start in range(0, count, 256):  # a few rows at a time, as these take more memory than the counts
+        part = slice(start, start + 256)
+        most = overlap[part] + np.maximum(rest[part, None], rest).astype(np.float64)
+        linked[part] = (overlap[part] > 0) & (100 * most >= percent * (sizes[part, None] + sizes - most))
     first, before = np.arange(count), None
     while before is None or np.any(first != before):
-        before = first.copy()
-        np.minimum.at(first, a, before[b])
+        before = first
+        least = [np.where(linked[k : k + 256], before, count).min(1, initial=count) for k in range(0, count, 256)]
+        first = np.minimum(before, np.concatenate([before[:0], *least]))
         first = first[first]
     rows = np.flatnonzero(first != np.arange(count))
     return rows, first[rows]
