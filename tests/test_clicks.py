@@ -90,7 +90,8 @@ def test_second_batch_emits_only_changed_key(spark, tmp_path):
 
 def test_publish_one_record_per_click(spark, sf001, tmp_path):
     published = jobs.click_events_publish(spark, sf001, str(tmp_path / "t"))
-    assert published.count() == tables.load(spark, sf001, tables.CLICK_EVENTS).count()
+    clicks = tables.load(spark, sf001, tables.CLICK_EVENTS).where("key is not null and value is not null")
+    assert published.count() == clicks.count()
     assert {r.value for r in published.select("value").distinct().collect()} == {"click"}
 
 

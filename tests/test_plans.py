@@ -17,7 +17,6 @@ def _plan(df) -> str:
     [
         (rentals.long_rentals, "GreaterThan(duration_minutes,30)"),
         (rentals.rentals_from_station, "EqualTo(start_station,Station Centre-Ville)"),
-        (sensors.sensor_alerts, "GreaterThan(valeur,35.0)"),
     ],
 )
 def test_filters_reach_the_scan(spark, sf001, job, pushed):

@@ -20,8 +20,8 @@ _RECORD = ["topic_partition", "topic_offset", "event_time", "key"]
 
 
 def click_events_publish(events: DataFrame) -> DataFrame:
-    """One ``(user, 'click')`` record per click, keyed by the user."""
-    return events.select(F.col("key").cast("string").alias("key"), F.lit("click").alias("value"))
+    """One ``(user, 'click')`` record per click that counts, keyed by the user."""
+    return counted_clicks(events).select(F.col("key").cast("string").alias("key"), F.lit("click").alias("value"))
 
 
 def counted_clicks(events: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 def _json_string(col: Column) -> Column:
     # JSON-escaped string literal, non-ASCII characters kept as themselves.
-    return F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]\z", 1)
+    listed = F.to_json(F.array(col))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
 
 
 def json_object_lines(df: DataFrame, key: str, value: str, order: list[Column]) -> DataFrame:
@@ -67,9 +68,9 @@ def write_json_totals(df: DataFrame, key: str, value: str, order: list[Column],
 
 
 def read_json_totals(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
-    """Read a JSON object of key to number back as rows (``key``, ``value``)."""
+    """Read a JSON object of key to number back as rows (``key``, ``value``); fails if it is none."""
     doc = spark.read.text(path, wholetext=True)
-    pairs = F.explode(F.from_json(F.col("value"), "map<string,double>"))
+    pairs = F.explode(F.from_json(F.col("value"), "map<string,double>", {"mode": "FAILFAST"}))
     return doc.select(pairs).select(F.col("key").alias(key), F.col("value").alias(value))
 
 

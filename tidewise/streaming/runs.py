@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -33,17 +35,22 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> Str
 
 def run_together(spark: SparkSession, queries: list[StreamingQuery], timeout_seconds: int | None = None) -> None:
     """Wait until any of ``queries`` ends, then stop the others: outputs fed by
-    one source start together and stop together.  Raises the first failure."""
-    spark.streams.awaitAnyTermination(timeout_seconds)
-    for query in queries:
-        if query.isActive:
-            query.processAllAvailable()
+    one source start together and stop together.  Other queries of the session
+    change nothing.  After a normal end the others first finish what is there;
+    after a failure they stop at once, and the failure is raised."""
+    end = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    try:
+        while all(query.isActive for query in queries) and (end is None or time.monotonic() < end):
+            time.sleep(0.2)
+        for query in queries:
+            error = query.exception()
+            if error is not None:
+                raise error
+            if query.isActive:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
             query.stop()
-    spark.streams.resetTerminated()
-    for query in queries:
-        error = query.exception()
-        if error is not None:
-            raise error
 
 
 def use_rocksdb_state_store(spark: SparkSession) -> None:
