@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,20 +105,20 @@ def learned(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ContextTrees:
         return ContextTrees([], np.zeros(256, np.uint8), np.zeros(1, np.int32), np.zeros((0, 1), np.float32))
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, sample_bytes / sizes[name]))])
     drawn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    counts = sequence_counts(docs.where(drawn)).toPandas()
-    seen = np.unique((counts["run"].to_numpy(np.int64)[:, None] >> 8 * np.arange(ORDER + 1)) & 255)
+    counts = sequence_counts(docs.where(drawn)).toArrow()
+    seen = np.unique((counts["run"].to_numpy()[:, None] >> 8 * np.arange(ORDER + 1)) & 255)
     symbol = np.zeros(256, np.uint8)
     symbol[seen[seen > 0]] = np.arange(1, np.count_nonzero(seen) + 1)
     return trees(counts, languages, symbol)
 
 
-def trees(counts, languages: list[str], symbol: np.ndarray) -> ContextTrees:
+def trees(counts: pa.Table, languages: list[str], symbol: np.ndarray) -> ContextTrees:
     """Turn the counts of byte runs into costs, from the empty context to the longest."""
     width = int(symbol.max()) + 1
-    runs = counts["run"].to_numpy(np.int64)
+    runs = counts["run"].to_numpy()
     whole = sum(symbol[(runs >> 8 * k) & 255].astype(np.int64) * width**k for k in range(ORDER + 1))
-    of = counts["lang"].map({name: k for k, name in enumerate(languages)}).to_numpy(np.int64)
-    times = counts["times"].to_numpy(np.float64)
+    of = pc.index_in(counts["lang"], pa.array(languages)).to_numpy().astype(np.int64)
+    times = counts["times"].to_numpy().astype(np.float64)
     costs = np.full((len(languages), 1, width), 8.0)  # below the empty context, every byte costs the same
     context = np.zeros(1, np.int64)  # the longest known context for the last 0, 1, ... symbols
     for order in range(ORDER + 1):

@@ -62,18 +62,19 @@ def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     counted = docs.select("text").mapInArrow(frequent, "ngram long, texts long")
     listed = (
         counted.groupBy("ngram").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= total / COMMON_SHARE)
-    ).toPandas()
-    listed = listed.sort_values(["texts", "ngram"])
-    return listed["ngram"].to_numpy(np.int64)
+    ).toArrow()
+    ngrams = listed["ngram"].to_numpy()
+    return ngrams[np.lexsort((ngrams, listed["texts"].to_numpy()))]
 
 
 def document_sets(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """Per document: ``text_key`` (a hash of the text), ``n_shingles``, ``set_id`` (one of the
     whole set; null if empty) and ``first``, the n-grams of which any linked set must share one."""
-    known = np.sort(common)
-    rank = np.argsort(common, kind="stable") + 1
+    # At most COMMON_SHARE times the mean set size.
+    shared = docs.sparkSession.sparkContext.broadcast((np.sort(common), np.argsort(common, kind="stable") + 1))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, rank = shared.value
         for batch in batches:
             values, bounds = shingle_sets(batch.column(1), words)
             values = values.view(np.int64)
