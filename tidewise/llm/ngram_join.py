@@ -31,7 +31,7 @@ from tidewise.llm.storage import load, quoted, stored
 from tidewise.llm.words import shingle_sets
 
 #: Sets in one row range of a tile.
-TILE_ROWS = 2048
+TILE_ROWS = 1024
 #: N-grams of each set that are compared before its text is: the more, the tighter the bound.
 LISTED = 96
 #: N-grams in one slice of a tile's product.
