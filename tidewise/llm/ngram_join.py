@@ -131,24 +131,29 @@ def candidate_blocks(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(chained.select("a", "b")).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
 
 
-def tiled(members: DataFrame, columns: list[str]) -> DataFrame:
-    """``members`` (``set_id``, ``block`` and others) once for each tile of their block that needs them."""
-    sizes = members.groupBy("block").agg(F.ceil(F.countDistinct("set_id") / TILE_ROWS).alias("ranges"))
-    # A fixed number of partitions: the work on a tile is large for its bytes, so they must not be merged.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def tiled(members: DataFrame) -> DataFrame:
+    """``members`` (``set_id``, ``block`` and small others) once for each tile of their block that needs them."""
+    sizes = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("ranges"))
+    others = [c for c in members.columns if c not in ("block", "set_id")]
     return (
         members.join(sizes, "block")
         .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("ranges")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ranges") - 1)))
-        .select("block", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "set_id", *columns)
-        .repartition(partitions, "block", "row", "column")
+        .select("block", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "set_id", *others)
     )
 
 
-def likely_blocks(candidates: DataFrame, percent: int) -> DataFrame:
+def by_tile(rows: DataFrame):
+    """Rows grouped by tile, in a fixed number of partitions: the work on a tile is
+    large for its bytes, so small partitions must not be merged."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, "block", "row", "column").groupBy("block", "row", "column")
+
+
+def likely_blocks(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Smaller blocks, from the overlaps of the first n-grams alone.
 
-    ``candidates`` has ``block``, ``set_id``, ``n_shingles`` and ``first``.  All n-grams
+    ``candidates`` has ``block`` and ``set_id``, ``sets`` the ``n_shingles`` and ``first`` of each set.  All n-grams
     that two sets share beyond the first ones are among the others of one of
     them, which bounds their overlap from above.
     """
@@ -160,14 +165,14 @@ def likely_blocks(candidates: DataFrame, percent: int) -> DataFrame:
         a, b = linked_rows(first.flatten().to_numpy(), bounds, sizes, percent)
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    links = tiled(candidates, ["n_shingles", "first"]).groupBy("block", "row", "column").applyInArrow(product, "a long, b long")
+    links = by_tile(tiled(candidates).join(sets, "set_id")).applyInArrow(product, "a long, b long")
     return connected_components(links).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
 
 
-def linked_sets(members: DataFrame, words: int, percent: int) -> DataFrame:
+def linked_sets(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join up all classes of a tile that are linked in it.
 
-    ``members`` has ``block``, ``set_id`` and ``text``.  A text that is not of its class (as
+    ``members`` has ``block``, ``set_id`` and the ``doc_id`` of a text in ``docs``.  A text that is not of its class (as
     happens where numbers repeat) and a second one of a class are passed over.
     """
 
@@ -186,7 +191,8 @@ def linked_sets(members: DataFrame, words: int, percent: int) -> DataFrame:
         a, b = linked_rows(values, bounds, np.diff(bounds), percent)
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    return tiled(members, ["text"]).groupBy("block", "row", "column").applyInArrow(product, "a long, b long")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return by_tile(tiled(members).join(texts, "doc_id").drop("doc_id")).applyInArrow(product, "a long, b long")
 
 
 def linked_rows(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -257,11 +263,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, percent: int = 85) ->
     with_set = sets.where("set_id is not null")
     classes = with_set.groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
     one_each = with_set.dropDuplicates(["set_id"]).select("set_id", "n_shingles", "first")
-    blocks = candidate_blocks(one_each, percent)
-    blocks = stored(likely_blocks(blocks.join(one_each, "set_id"), percent), "ngram-blocks")
+    blocks = stored(candidate_blocks(one_each, percent), "ngram-candidates")
+    blocks = stored(likely_blocks(blocks, one_each, percent), "ngram-blocks")
     numbers = blocks.join(classes, "set_id").select("set_id", "block", F.col("smallest").alias("doc_id"))
-    texts = numbers.join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
-    groups = connected_components(linked_sets(texts, words, percent))
+    groups = connected_components(linked_sets(numbers, docs, words, percent))
     tied = groups.join(classes, groups["node"] == classes["set_id"]).select("root", "set_id", "smallest")
     lowest = tied.groupBy("root").agg(F.min("smallest").alias("component_id"))
     tied = tied.join(lowest, "root").select("set_id", "root", "component_id")
