@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tidewise.llm.ngram_join import near_duplicate_groups, without_near_duplicates
+from tidewise.llm.ngram_join import near_duplicate_groups, ranks, unseen_overlaps, without_near_duplicates
 
 
 def ngrams(text: str | None, size: int) -> frozenset:
@@ -63,3 +64,23 @@ def test_one_of_each_group_stays_with_all_columns(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).count() == 0
+
+
+def test_unlisted_ngrams_never_exceed_their_bound():
+    rng = np.random.default_rng(5)
+    common = rng.permutation(np.arange(-30, 30))
+    sets, lists = [], []
+    for _ in range(40):
+        own = np.sort(rng.choice(np.arange(-100, 100), rng.integers(1, 90), replace=False).view(np.uint64)).view(np.int64)
+        ordered = own[np.argsort(ranks(own, common), kind="stable")]
+        sets.append(set(own.tolist()))
+        lists.append(ordered[: rng.integers(1, len(own) + 1)])
+    bounds = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
+    sizes = np.array([len(x) for x in sets])
+    unseen = unseen_overlaps(np.concatenate(lists), bounds, sizes, common)
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets):
+            listed = len(set(lists[i].tolist()) & set(lists[j].tolist()))
+            assert len(one & other) <= listed + unseen[i, j]
+            if len(lists[i]) == len(one) and len(lists[j]) == len(other):
+                assert unseen[i, j] == 0

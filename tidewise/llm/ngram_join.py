@@ -13,17 +13,19 @@ computed:
    once with the first few n-grams, which splits most blocks up, and then with
    all n-grams of what is left.
 
-Large blocks are cut into tiles, one per pair of row ranges, so that no task
-holds more than two ranges of sets.
+Blocks are cut into bands of similar set sizes, as sets of very different sizes
+cannot be linked, and large bands into tiles, one per pair of row ranges, so
+that no task holds more than two ranges of sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewise.llm.graph import connected_components
@@ -32,6 +34,8 @@ from tidewise.llm.words import shingle_sets
 
 #: Sets in one row range of a tile.
 TILE_ROWS = 1024
+#: The largest set of a size band has about this many times the n-grams of the smallest.
+BAND_WIDTH = 1.4
 #: N-grams of each set that are compared before its text is: the more, the tighter the bound.
 LISTED = 96
 #: N-grams in one slice of a tile's product.
@@ -71,15 +75,13 @@ def document_sets(docs: DataFrame, words: int, percent: int, common: np.ndarray)
     """Per document: ``text_key`` (a hash of the text), ``n_shingles``, ``set_id`` (one of the
     whole set; null if empty) and ``first``, the n-grams of which any linked set must share one."""
     # At most COMMON_SHARE times the mean set size.
-    shared = docs.sparkSession.sparkContext.broadcast((np.sort(common), np.argsort(common, kind="stable") + 1))
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rank = shared.value
         for batch in batches:
             values, bounds = shingle_sets(batch.column(1), words)
             values = values.view(np.int64)
-            place = np.minimum(np.searchsorted(known, values), max(len(known) - 1, 0))
-            order = np.where(known[place] == values, rank[place], 0) if len(known) else np.zeros(len(values), np.int64)
+            order = ranks(values, shared.value)
             ids, firsts = [], []
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 own, count = values[start:end], end - start
@@ -100,6 +102,15 @@ def document_sets(docs: DataFrame, words: int, percent: int, common: np.ndarray)
     )
 
 
+def ranks(values: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The place of each n-gram in ``common``, from 1; 0 for all others, which come before them."""
+    if not len(common):
+        return np.zeros(len(values), np.int64)
+    by_value = np.argsort(common, kind="stable")
+    place = by_value[np.minimum(np.searchsorted(common, values, sorter=by_value), len(common) - 1)]
+    return np.where(common[place] == values, place + 1, 0)
+
+
 def needed(count: int, percent: int) -> int:
     """How many n-grams of a set of ``count`` must be looked up so that no similar set is missed."""
     return count - -(-percent * count // 100) + 1
@@ -131,15 +142,24 @@ def candidate_blocks(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(chained.select("a", "b")).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
 
 
-def tiled(members: DataFrame) -> DataFrame:
-    """``members`` (``set_id``, ``block`` and small others) once for each tile of their block that needs them."""
-    sizes = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("ranges"))
-    others = [c for c in members.columns if c not in ("block", "set_id")]
+def tiled(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` (``set_id``, ``block``, ``n_shingles`` and small others) once for each tile that needs them.
+
+    A set is in the size band of its own size and in those down to the smallest
+    size that it can be linked with.
+    """
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(BAND_WIDTH))
+
+    count = F.col("n_shingles")
+    banded = members.withColumn("band", F.explode(F.sequence(band(count * percent / 100), band(count))))
+    sizes = banded.groupBy("block", "band").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("ranges"))
     return (
-        members.join(sizes, "block")
+        banded.join(sizes, ["block", "band"])
         .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("ranges")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ranges") - 1)))
-        .select("block", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "set_id", *others)
+        .select(F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "band", *members.columns)
     )
 
 
@@ -147,32 +167,55 @@ def by_tile(rows: DataFrame):
     """Rows grouped by tile, in a fixed number of partitions: the work on a tile is
     large for its bytes, so small partitions must not be merged."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, "block", "row", "column").groupBy("block", "row", "column")
+    tile = ["block", "band", "row", "column"]
+    return rows.repartition(partitions, *tile).groupBy(*tile)
 
 
-def likely_blocks(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def likely_blocks(candidates: DataFrame, sets: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
     """Smaller blocks, from the overlaps of the first n-grams alone.
 
-    ``candidates`` has ``block`` and ``set_id``, ``sets`` the ``n_shingles`` and ``first`` of each set.  All n-grams
-    that two sets share beyond the first ones are among the others of one of
-    them, which bounds their overlap from above.
+    ``candidates`` has ``block``, ``set_id`` and ``n_shingles``, ``sets`` the ``first`` of each set, in
+    the order that ``common`` gives.
     """
+    shared = sets.sparkSession.sparkContext.broadcast(common)
 
     def product(table: pa.Table) -> pa.Table:
         ids, sizes = table["set_id"].to_numpy(), table["n_shingles"].to_numpy()
         first = table["first"].combine_chunks()
-        bounds = np.concatenate([[0], np.cumsum(first.value_lengths().to_numpy())])
-        a, b = linked_rows(first.flatten().to_numpy(), bounds, sizes, percent)
+        values, bounds = first.flatten().to_numpy(), np.concatenate([[0], np.cumsum(first.value_lengths().to_numpy())])
+        a, b = linked_rows(values, bounds, sizes, percent, unseen_overlaps(values, bounds, sizes, shared.value))
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    links = by_tile(tiled(candidates).join(sets, "set_id")).applyInArrow(product, "a long, b long")
+    listed = tiled(candidates, percent).join(sets.select("set_id", "first"), "set_id")
+    links = by_tile(listed).applyInArrow(product, "a long, b long")
     return connected_components(links).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
 
 
+def unseen_overlaps(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For every two rows, the most n-grams they can share besides those listed for both.
+
+    Up to where the shorter-reaching list ends, both lists are complete.  So all
+    other shared n-grams come after that place in both sets.
+    """
+    ngrams, which = np.unique(values, return_inverse=True)
+    place = np.empty(len(ngrams), np.int64)
+    place[np.lexsort((ngrams.view(np.uint64), ranks(ngrams, common)))] = np.arange(len(ngrams))
+    place, listed, count = place[which], np.diff(bounds), len(sizes)
+    ends = np.where(listed < sizes, place[bounds[1:] - 1], len(ngrams))
+    by_end = np.argsort(ends, kind="stable")
+    passed = np.searchsorted(ends[by_end], place)  # lists that end before this n-gram
+    row = np.repeat(np.arange(count), listed)
+    times = np.bincount(row * (count + 1) + passed, minlength=count * (count + 1)).reshape(count, count + 1)
+    after = np.empty((count, count), np.float32)
+    after[:, by_end] = times[:, :0:-1].cumsum(1)[:, ::-1]
+    after += (sizes - listed)[:, None]
+    return np.minimum(after, after.T)
+
+
 def linked_sets(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join up all classes of a tile that are linked in it.
 
-    ``members`` has ``block``, ``set_id`` and the ``doc_id`` of a text in ``docs``.  A text that is not of its class (as
+    ``members`` has ``block``, ``set_id``, ``n_shingles`` and the ``doc_id`` of a text in ``docs``.  A text that is not of its class (as
     happens where numbers repeat) and a second one of a class are passed over.
     """
 
@@ -192,13 +235,16 @@ def linked_sets(members: DataFrame, docs: DataFrame, words: int, percent: int) -
         return pa.table({"a": ids[a], "b": ids[b]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return by_tile(tiled(members).join(texts, "doc_id").drop("doc_id")).applyInArrow(product, "a long, b long")
+    return by_tile(tiled(members, percent).join(texts, "doc_id").drop("doc_id")).applyInArrow(product, "a long, b long")
 
 
-def linked_rows(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def linked_rows(
+    values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, percent: int, unseen: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Join up all rows whose sets may reach the similarity, by the product of the incidence matrix.
 
-    ``values`` holds all or the first n-grams of each row, ``sizes`` how many it has.
+    ``values`` holds all or the first n-grams of each row, ``sizes`` how many it has
+    and ``unseen`` how many more every two rows may share (none if not given).
     Each row is paired with the first one that it is linked with, directly or
     over others.
     """
@@ -218,10 +264,10 @@ def linked_rows(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, perce
         part = np.zeros((count, min(SLICE_COLUMNS, width - start)), np.float32)
         part[row[low:high], column[low:high] - start] = 1
         overlap += part @ part.T
-    linked, rest = np.zeros((count, count), bool), sizes - listed
+    linked = np.zeros((count, count), bool)
     for start in range(0, count, 256):  # a few rows at a time, as these take more memory than the counts
         part = slice(start, start + 256)
-        most = overlap[part] + np.maximum(rest[part, None], rest).astype(np.float64)
+        most = overlap[part].astype(np.float64) + (0 if unseen is None else unseen[part])
         linked[part] = (overlap[part] > 0) & (100 * most >= percent * (sizes[part, None] + sizes - most))
     first, before = np.arange(count), None
     while before is None or np.any(first != before):
@@ -261,11 +307,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, percent: int = 85) ->
     common = common_ngrams(docs, words)
     sets = stored(document_sets(docs, words, percent, common), "ngram-sets")
     with_set = sets.where("set_id is not null")
-    classes = with_set.groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
+    classes = with_set.groupBy("set_id").agg(F.min("doc_id").alias("smallest"), F.max("n_shingles").alias("n_shingles"))
     one_each = with_set.dropDuplicates(["set_id"]).select("set_id", "n_shingles", "first")
     blocks = stored(candidate_blocks(one_each, percent), "ngram-candidates")
-    blocks = stored(likely_blocks(blocks, one_each, percent), "ngram-blocks")
-    numbers = blocks.join(classes, "set_id").select("set_id", "block", F.col("smallest").alias("doc_id"))
+    candidates = blocks.join(classes, "set_id").select("set_id", "block", "n_shingles")
+    blocks = stored(likely_blocks(candidates, one_each, percent, common), "ngram-blocks")
+    numbers = blocks.join(classes, "set_id").select("set_id", "block", "n_shingles", F.col("smallest").alias("doc_id"))
     groups = connected_components(linked_sets(numbers, docs, words, percent))
     tied = groups.join(classes, groups["node"] == classes["set_id"]).select("root", "set_id", "smallest")
     lowest = tied.groupBy("root").agg(F.min("smallest").alias("component_id"))
