@@ -3,8 +3,9 @@
 Numbers, units and names are replaced by typed placeholders, so that a question
 and its copies with other values become the same template.  Windows of template
 words are hashed and joined with those of the benchmark.  Where enough windows
-in a row agree, the values are compared: a value that the question repeats must
-be repeated in the text too, and different ones must differ.
+agree, the values are compared: a name or unit that the question repeats must be
+repeated in the text too, and different ones must differ, in the whole passage or
+in a stretch of it that is long enough.  Numbers may be equal or differ by chance.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tidewise.llm.storage import load, once, stored
 WINDOW_WORDS = 8
 #: Windows in a row that must agree (13 words), or all of a shorter item.
 LEAST_WINDOWS = 6
+STRETCH_WORDS = WINDOW_WORDS + LEAST_WINDOWS - 1
 #: Words of a window that must be no placeholders, on the benchmark's side.
 LEAST_LITERALS = 4
 #: Benchmark windows that every task may hold in memory (about 50 bytes each);
@@ -61,13 +63,28 @@ def windows(texts: DataFrame, key: str) -> DataFrame:
 
 
 def same_pattern(pairs: Column) -> Column:
-    """Whether each value on one side always stands for the same value on the other."""
-    count = F.size(F.array_distinct(pairs))
-    return (count == F.size(F.array_distinct(F.transform(pairs, lambda x: x["a"])))) & (
-        count == F.size(F.array_distinct(F.transform(pairs, lambda x: x["b"])))
+    """Whether each name or unit on one side always stands for the same one on the other."""
+    slots = F.filter(pairs, lambda x: x["a"].startswith("#") & x["b"].startswith("#") & ~x["a"].startswith("#n"))
+    count = F.size(F.array_distinct(slots))
+    return (count == F.size(F.array_distinct(F.transform(slots, lambda x: x["a"])))) & (
+        count == F.size(F.array_distinct(F.transform(slots, lambda x: x["b"])))
     )
 
 
+def same_template(pairs: Column) -> Column:
+    """Whether all words are equal, or placeholders of one type."""
+    return F.forall(
+        pairs, lambda x: (x["a"] == x["b"]) | (x["a"].startswith("#") & (F.substring(x["a"], 1, 2) == F.substring(x["b"], 1, 2)))
+    )
+
+
+def agreeing_stretch(pairs: Column) -> Column:
+    """Whether some :data:`STRETCH_WORDS` words in a row agree, their values in one pattern; equal values always do."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(pairs) - STRETCH_WORDS + 1, F.lit(1)))
+    parts = F.transform(starts, lambda k: F.slice(pairs, k, STRETCH_WORDS))
+    return F.exists(parts, lambda part: same_template(part) & same_pattern(part))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which benchmark items each document holds, word for word or with other values.
 
@@ -106,9 +123,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = F.arrays_zip(
         F.slice("item_words", F.col("low") + 1, length).alias("a"), F.slice("doc_words", F.col("low") + F.col("shift") + 1, length).alias("b")
     )
-    slots = F.filter(pairs, lambda x: x["a"].startswith("#") & x["b"].startswith("#"))
-    checked = once(ours, "slots", slots).where(same_pattern(F.col("slots")))
-    best = F.struct("n_windows", (-F.col("low") - F.col("shift")).alias("before"), F.forall("slots", lambda x: x["a"] == x["b"]).alias("exact"))
+    checked = once(ours, "pairs", pairs).where(same_pattern(F.col("pairs")) | agreeing_stretch(F.col("pairs")))
+    slots = F.filter("pairs", lambda x: x["a"].startswith("#") & x["b"].startswith("#"))
+    best = F.struct("n_windows", (-F.col("low") - F.col("shift")).alias("before"), F.forall(slots, lambda x: x["a"] == x["b"]).alias("exact"))
     return (
         checked.groupBy("doc_id", "item_id", "item_windows")
         .agg(F.max(best).alias("best"))
