@@ -2,7 +2,8 @@
 
 Numbers, units and names are replaced by typed placeholders, so that a question
 and its copies with other values become the same template.  Windows of template
-words are hashed and joined with those of the benchmark.  Where enough windows
+words are hashed and joined with those of the benchmark; windows that are mostly
+placeholders are compared with their values instead.  Where enough windows
 agree, the values are compared: a name or unit that the question repeats must be
 repeated in the text too, and different ones must differ, in the whole passage or
 in a stretch of it that is long enough.  Numbers may be equal or differ by chance.
@@ -20,7 +21,7 @@ WINDOW_WORDS = 8
 #: Windows in a row that must agree (13 words), or all of a shorter item.
 LEAST_WINDOWS = 6
 STRETCH_WORDS = WINDOW_WORDS + LEAST_WINDOWS - 1
-#: Words of a window that must be no placeholders, on the benchmark's side.
+#: Windows with fewer words that are no placeholders only match with equal values.
 LEAST_LITERALS = 4
 #: Benchmark windows that every task may hold in memory (about 50 bytes each);
 #: a larger benchmark is joined by a shuffle.
@@ -51,15 +52,42 @@ def template_words(text: Column, values: bool = False) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TEMPLATE_WORD), F.lit(0))
 
 
-def windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, ``place`` and ``window`` (a 64-bit hash) of every window of ``text``.
+def windows(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """``key``, ``n_words`` (of the text), ``length``, ``place`` and ``window`` of every window of these lengths.
 
-    A text shorter than a window is one window.
+    ``window`` is a hash; its lowest bit tells whether it is one of the template or of the words as they are.
     """
-    rows = once(texts.select(key, "text"), "hashes", F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w))).drop("text")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - WINDOW_WORDS, F.lit(0)))
-    hashed = F.transform(starts, lambda k: F.xxhash64(*[F.get("hashes", k + j) for j in range(WINDOW_WORDS)]))
-    return rows.where(F.size("hashes") > 0).select(key, F.posexplode(hashed).alias("place", "window"))
+    rows = once(texts.select(key, "text"), "words", template_words(F.col("text"), values=True)).drop("text")
+    template = lambda w: F.when(w.startswith("#"), F.substring(w, 1, 2)).otherwise(w)
+    rows = once(rows, "hashes", F.transform("words", lambda w: F.xxhash64(template(w))))
+    rows = once(rows, "plain", F.transform("words", lambda w: ~w.startswith("#")))
+
+    def hashed(length: int) -> Column:
+        def window(k: Column) -> Column:
+            by_template = F.size(F.array_remove(F.slice("plain", k + 1, length), F.lit(False))) >= LEAST_LITERALS
+            pattern = F.xxhash64(*[F.get("hashes", k + j) for j in range(length)])
+            return F.when(by_template, pattern.bitwiseOR(F.lit(1))).otherwise(F.xxhash64(F.slice("words", k + 1, length)).bitwiseAND(F.lit(-2)))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0)))
+        return F.when(F.size("words") >= length, F.transform(starts, window))
+
+    each = F.array(*[F.struct(F.lit(n).alias("length"), hashed(n).alias("windows")) for n in lengths])
+    rows = rows.select(key, F.size("words").alias("n_words"), F.explode(each).alias("of"))
+    return rows.select(key, "n_words", "of.length", F.posexplode("of.windows").alias("place", "window"))
+
+
+def benchmark_windows(items: DataFrame) -> DataFrame:
+    """``item_id``, ``item_place``, ``length``, ``window`` and ``by_template`` of the items' windows; a short item is one window.
+
+    The first word of an item looks like a name where the item stands within a sentence, so both forms are listed.
+    """
+    lengths = list(range(1, WINDOW_WORDS + 1))
+    alone = windows(items, "item_id", lengths).where(F.col("length") == F.least("n_words", F.lit(WINDOW_WORDS)))
+    within = windows(items.withColumn("text", F.concat(F.lit("a "), F.ltrim("text"))), "item_id", lengths)
+    within = within.where((F.col("length") == F.least(F.col("n_words") - 1, F.lit(WINDOW_WORDS))) & (F.col("place") > 0))
+    both = alone.union(within.withColumn("place", F.col("place") - 1))
+    by_template = F.col("window").bitwiseAND(F.lit(1)) == 1
+    return both.select("item_id", F.col("place").alias("item_place"), "length", "window", by_template.alias("by_template")).distinct()
 
 
 def same_pattern(pairs: Column) -> Column:
@@ -92,43 +120,51 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     row per document and item: ``doc_id``, ``item_id``, ``n_windows`` (in a row that agree),
     ``share`` (of the item's windows), ``first_word`` (of the passage in the text) and
     ``exact`` (no value was changed).  Null and empty texts hold nothing and are in
-    nothing; items shorter than a window only match texts of just these words.
-    Repeated rows count once.
+    nothing.  An item of a word or two is found wherever these stand.  Repeated rows count once.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null").dropDuplicates()
-    literal = F.filter(template_words(F.col("text")), lambda w: ~w.startswith("#"))
-    items = items.where(F.size(literal) >= LEAST_LITERALS)
-    known = windows(items, "item_id").withColumnRenamed("place", "item_place")
-    words = items.select("item_id", template_words(F.col("text")).alias("words"))
-    plain = F.filter(F.slice("words", F.col("item_place") + 1, WINDOW_WORDS), lambda w: ~w.startswith("#"))
-    known = stored(
-        known.join(words, "item_id").where(F.size(plain) >= LEAST_LITERALS).select("item_id", "item_place", "window").distinct(),
-        "benchmark-windows",
+    known = stored(benchmark_windows(items), "benchmark-windows")
+    lengths = [row["length"] for row in known.select("length").distinct().orderBy("length").collect()] or [WINDOW_WORDS]
+    sizes = known.groupBy("item_id").agg(
+        F.countDistinct("item_place").alias("item_windows"),
+        F.countDistinct(F.when(F.col("by_template"), F.col("item_place"))).alias("item_templates"),
+        F.max("length").alias("length"),
     )
-    sizes = known.groupBy("item_id").agg(F.countDistinct("item_place").alias("item_windows"))
+    known = known.drop("length")
     looked_up = F.broadcast(known) if known.count() <= MOST_BROADCAST_WINDOWS else known
-    met = windows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id").join(looked_up, "window")
+    met = windows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", lengths).join(looked_up, "window")
+    templates_agree = (F.col("item_templates") > 0) & (F.col("n_templates") >= F.least(F.lit(LEAST_WINDOWS), "item_templates"))
     runs = (
-        met.withColumn("shift", F.col("place") - F.col("item_place"))
+        met.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "item_place", "by_template")
+        .distinct()
         .groupBy("doc_id", "item_id", "shift")
-        .agg(F.countDistinct("item_place").alias("n_windows"), F.min("item_place").alias("low"), F.max("item_place").alias("high"))
+        .agg(
+            F.countDistinct("item_place").alias("n_windows"), F.count_if("by_template").alias("n_templates"),
+            F.min("item_place").alias("low"), F.max("item_place").alias("high"),
+        )
         .join(sizes, "item_id")
-        .where(F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows"))
+        .where(templates_agree | (F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows")))
     )
     runs = stored(runs, "benchmark-runs")
+    before = (-F.col("low") - F.col("shift")).alias("before")
+    # Windows compared with their values need no second look.
+    equal = runs.where("n_templates = 0").select("doc_id", "item_id", "item_windows", F.struct("n_windows", before, F.lit(True).alias("exact")).alias("found"))
+    runs = runs.where("n_templates > 0")
     theirs = items.select("item_id", template_words(F.col("text"), values=True).alias("item_words"))
     ours = runs.join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id").join(theirs, "item_id")
     ours = once(ours, "doc_words", template_words(F.col("text"), values=True)).drop("text")
-    length = F.col("high") - F.col("low") + WINDOW_WORDS
+    length = F.col("high") - F.col("low") + F.col("length")
     pairs = F.arrays_zip(
         F.slice("item_words", F.col("low") + 1, length).alias("a"), F.slice("doc_words", F.col("low") + F.col("shift") + 1, length).alias("b")
     )
     checked = once(ours, "pairs", pairs).where(same_pattern(F.col("pairs")) | agreeing_stretch(F.col("pairs")))
     slots = F.filter("pairs", lambda x: x["a"].startswith("#") & x["b"].startswith("#"))
-    best = F.struct("n_windows", (-F.col("low") - F.col("shift")).alias("before"), F.forall(slots, lambda x: x["a"] == x["b"]).alias("exact"))
+    found = F.struct("n_windows", before, F.forall(slots, lambda x: x["a"] == x["b"]).alias("exact"))
     return (
-        checked.groupBy("doc_id", "item_id", "item_windows")
-        .agg(F.max(best).alias("best"))
+        checked.select("doc_id", "item_id", "item_windows", found.alias("found"))
+        .union(equal)
+        .groupBy("doc_id", "item_id", "item_windows")
+        .agg(F.max("found").alias("best"))
         .select(
             "doc_id", "item_id", "best.n_windows", (F.col("best.n_windows") / F.col("item_windows")).alias("share"),
             (-F.col("best.before")).alias("first_word"), "best.exact",
