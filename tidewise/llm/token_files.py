@@ -46,6 +46,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {"": b""}
+        self.firm: dict[str, bool] = {}
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -66,9 +67,17 @@ class Encoder:
             self.learn(missing)
         return np.frombuffer(b"".join([known[w] for w in words]), self.dtype)
 
+    def stays_firm(self, character: str) -> bool:
+        """Whether a character still ends in a letter or digit once normalised, not in a mark that joins what follows."""
+        if character not in self.firm:
+            normalizer = self.tokenizer.normalizer
+            normal = normalizer.normalize_str(character) if normalizer and character.isalnum() else character
+            self.firm[character] = normal[-1:].isalnum()
+        return self.firm[character]
+
     def learn(self, words: list[str]) -> None:
-        """Encode new words; a full stop or comma after a letter or digit is a piece of its own."""
-        bare = {w: w[:-1] for w in words if len(w) > 1 and w[-1] in ".," and w[-2].isalnum()}
+        """Encode new words; a full stop or comma after a letter or digit that stays one is a piece of its own."""
+        bare = {w: w[:-1] for w in words if len(w) > 1 and w[-1] in ".," and self.stays_firm(w[-2])}
         new = [w for w in dict.fromkeys([bare.get(w, w) for w in words] + [".", ","]) if w not in self.known]
         found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, self.dtype)
