@@ -1,9 +1,9 @@
 """Licence scan with a positional index of rare words.
 
-Each licence notice is known by its words and their places.  Its rarest words,
-measured over all texts, are looked up in a text; where one stands, the notice
-would have to begin so many words earlier, and the other words of the notice
-are compared at their relative places.  A notice counts as found when enough of
+Each licence notice is known by its words and their places.  The rarest word of
+its key phrase, measured over all texts, is looked up in a text; where it stands,
+the notice would have to begin so many words earlier, and the other words of the
+notice are compared at their relative places.  A notice counts as found when enough of
 its words agree and its key phrase stands in full.
 """
 
@@ -27,6 +27,12 @@ NOTICES = [
     ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache license version 2"),
     ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license", "gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation version 3 of the license", "gnu general public license as published by the free software foundation version 3"),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license", "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation version 2 of the license", "gnu general public license as published by the free software foundation version 2"),
+    ("gpl-3", "gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-2", "gnu general public license version 2", "gnu general public license version 2"),
     ("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     ("agpl-3", "under the terms of the gnu affero general public license", "gnu affero general public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
@@ -38,8 +44,6 @@ NOTICES = [
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
 ]
 
-#: Rare words of each notice that are looked up; one of them may be missing in a text.
-ANCHORS = 2
 #: Share of a notice's words that must stand at their places.
 AGREEMENT = 0.7
 
@@ -61,10 +65,10 @@ def texts_with(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return dict.fromkeys(words, 0) | {row["word"]: row["count"] for row in found.collect()}
 
 
-def rarest(notice: list[str], texts: dict[str, int], count: int) -> list[tuple[str, int]]:
-    """The rarest words of a notice and their places, out of those that it holds once."""
-    single = [w for w in notice if notice.count(w) == 1]
-    return [(w, notice.index(w)) for w in sorted(single, key=lambda w: (texts[w], w))[:count]]
+def rarest(notice: list[str], key: list[str], texts: dict[str, int]) -> tuple[str, int]:
+    """The rarest word of a notice's key phrase, which must stand anyway, and its place in the notice."""
+    word = min(key, key=lambda w: (texts[w], w))
+    return word, place_in(notice, key) + key.index(word)
 
 
 def agreement(words: Column, start: Column, notice: list[str]) -> Column:
@@ -90,8 +94,8 @@ def license_notices(docs: DataFrame) -> DataFrame:
     phrases = [(label, text.split(), text.split()) for text, label in PHRASES.items()]
     notices = [(label, text.split(), key.split()) for label, text, key in NOTICES]
     texts = texts_with(docs, sorted({w for _, notice, _ in phrases + notices for w in notice}))
-    index = [(*x, rarest(x[1], texts, 1)) for x in phrases] + [(*x, rarest(x[1], texts, ANCHORS)) for x in notices]
-    anchors = sorted({word for *_, own in index for word, _ in own})
+    index = [(label, notice, key, rarest(notice, key, texts)) for label, notice, key in phrases + notices]
+    anchors = sorted({word for *_, (word, _) in index})
     edge = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
     named = F.col("text").rlike(f"(?i)(?<!{edge})(?:{'|'.join(anchors)})(?!{edge})")
 
@@ -109,11 +113,10 @@ def license_notices(docs: DataFrame) -> DataFrame:
         """Where a notice would begin for each ``word`` in the text, its ``place``-th one."""
         return F.transform(F.filter("standing", lambda x: x["word"] == word), lambda x: x["at"] - place)
 
-    def starts(notice: list[str], key: list[str], own: list[tuple[str, int]], least: float) -> Column:
+    def starts(notice: list[str], key: list[str], own: tuple[str, int], least: float) -> Column:
         """Where the notice begins, with its agreement there."""
-        possible = [begins(word, place) for word, place in own]
         rated = F.transform(
-            F.array_distinct(F.concat(*possible)),
+            begins(*own),
             lambda s: F.struct(
                 s.alias("at"),
                 agreement(F.col("words"), s, notice).alias("score"),
