@@ -54,25 +54,32 @@ class Forest:
         rest = np.sqrt(np.maximum(self.norm**2 - (vectors**2).sum(1), 0))
         return np.column_stack([vectors, rest])
 
-    def visited(self, queries: np.ndarray, count: int) -> list[list[int]]:
-        """The ``count`` most promising leaves for each query, from one queue over all trees."""
+    def visited(self, queries: np.ndarray, count: int, sizes: list[int], least: int) -> list[list[int]]:
+        """The ``count`` most promising leaves with members for each query, from one queue over all trees.
+
+        ``sizes`` has the members of every leaf; more leaves follow until ``least`` vectors are reached.
+        """
         scaled = queries * (self.norm / np.sqrt((queries**2).sum(1, keepdims=True)))
         lifted = np.column_stack([scaled, np.zeros(len(queries))])
         margins = [(lifted @ planes.T - cuts).tolist() for planes, cuts in zip(self.planes, self.cuts)]
-        return [self.walk([m[row] for m in margins], count) for row in range(len(queries))]
+        return [self.walk([m[row] for m in margins], count, sizes, least * len(self.planes)) for row in range(len(queries))]
 
-    def walk(self, margins: list[list[float]], count: int) -> list[int]:
+    def walk(self, margins: list[list[float]], count: int, sizes: list[int], least: int) -> list[int]:
         queue = [(-np.inf, tree, 1) for tree in range(len(margins))]
         heapq.heapify(queue)
         leaves: list[int] = []
-        while queue and len(leaves) < count:
+        reached = 0  # every vector is in one leaf of each tree
+        while queue and (len(leaves) < count or reached < least):
             doubt, tree, node = heapq.heappop(queue)
             while node < 2**DEPTH:
                 margin = margins[tree][node]
                 taken = 2 * node + (margin > 0)
                 heapq.heappush(queue, (max(doubt, abs(margin)), tree, taken ^ 1))
                 node = taken
-            leaves.append(node - 2**DEPTH + 2**DEPTH * tree)
+            leaf = node - 2**DEPTH + 2**DEPTH * tree
+            if sizes[leaf]:
+                leaves.append(leaf)
+                reached += sizes[leaf]
         return leaves
 
 
@@ -163,7 +170,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, leaves: int =
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found = forest.value.visited(matrix(part.column(1)), leaves)
+                found = forest.value.visited(matrix(part.column(1)), leaves, sizes, count + 1)
                 rows = np.repeat(np.arange(part.num_rows), [len(x) for x in found])
                 taken = part.take(pa.array(rows))
                 yield pa.record_batch([pa.array(np.concatenate(found)), *taken.columns], ["leaf", "id", "embedding"])
@@ -176,6 +183,9 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, leaves: int =
 
     columns = f"leaf long, id long, embedding {kind}"
     members = stored(searched.select("vec_id", "embedding").mapInArrow(index, columns), "leaf-members")
+    sizes = [0] * (TREES * 2**DEPTH)
+    for row in members.groupBy("leaf").count().collect():
+        sizes[row["leaf"]] = row["count"]
     visits = stored(distinct.select("same_as", "embedding").mapInArrow(search, columns), "leaf-visits")
 
     def tiles(df: DataFrame, name: str) -> DataFrame:
