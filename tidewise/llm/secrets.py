@@ -3,6 +3,7 @@
 Passwords and tokens after a telling name, access keys and long hexadecimal
 strings are found by their shape.  Any other long string is tested:
 
+- a name or path may be glued to it, so its parts between separators are tested too;
 - its encoding is the smallest alphabet that holds all its characters;
 - under that encoding it must look random: evenly used characters (chi-squared),
   as many runs of high and low characters as chance makes, and no correlation
@@ -35,8 +36,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 LEAST_ASSIGNED = 8
 
-#: Strings that are tested for randomness.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Strings that are tested for randomness; equals signs are only padding at their end.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{14,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
+LEAST_TESTED = 20
+#: Parts of such a string, between separators of each kind and of any.
+PARTS = [re.compile(f"[^{separators}]+") for separators in ("/", "_", r"\-", r"/_\-")]
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Encodings from the smallest alphabet to the largest.
 ALPHABETS = (
@@ -137,6 +141,21 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def tested_parts(string: str) -> list[tuple[int, int]]:
+    """Start and end of a string and of all its parts that are long enough to be tested."""
+    spans = {(0, len(string))} | {m.span() for part in PARTS for m in part.finditer(string)}
+    return sorted((start, end) for start, end in spans if end - start >= LEAST_TESTED)
+
+
+def least_likely(tests: list[dict]) -> None:
+    """Mark as ``kept`` the random strings that overlap no other of a smaller chance."""
+    taken = bytearray(max((t["end"] for t in tests), default=0))
+    for t in sorted(tests, key=lambda t: (t["step"], t["start"] - t["end"], t["start"])):
+        t["kept"] = t["step"] <= 0 and 1 not in taken[t["start"] : t["end"]]
+        if t["kept"]:
+            taken[t["start"] : t["end"]] = b"\1" * (t["end"] - t["start"])
+
+
 def written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -161,9 +180,12 @@ def secret_spans(docs: DataFrame) -> DataFrame:
                 spans = known_secrets(text)
                 base.append(spans)
                 for m in CANDIDATE.finditer(text):
-                    if not any(start < m.end() and m.start() < end for start, _, end in spans):
-                        strings.append(m[0].encode())
-                        places.append((row, m.start(), m.end()))
+                    near = [(start, end) for start, _, end in spans if start < m.end() and m.start() < end]
+                    for first, last in tested_parts(m[0]):
+                        place = (row, m.start() + first, m.start() + last)
+                        if not any(start < place[2] and place[1] < end for start, end in near):
+                            strings.append(m[0][first:last].encode())
+                            places.append(place)
             tested: list[list[dict]] = [[] for _ in base]
             if strings:
                 length = np.array([len(s) for s in strings])
@@ -172,20 +194,22 @@ def secret_spans(docs: DataFrame) -> DataFrame:
                 passed = randomness(strings) >= REJECTION
                 for (row, start, end), s, ok in zip(places, step.tolist(), passed.tolist()):
                     tested[row].append({"start": start, "end": end, "step": s if ok else 1})
+                for tests in tested:
+                    least_likely(tests)
             counts = [pa.array([sum(kind == k for _, kind, _ in spans) for spans in base], pa.int64()) for k in range(3)]
             sums = [hashlib.sha256(written(spans).encode()).hexdigest() for spans in base]
             shaped = pa.array([[{"start": s, "kind": k, "end": e} for s, k, e in spans] for spans in base],
                               pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64())])))
-            others = pa.array(tested, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("step", pa.int64())])))
+            others = pa.array(tested, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("step", pa.int64()), ("kept", pa.bool_())])))
             yield pa.record_batch([batch.column(0), *counts, pa.array(sums), shaped, others],
                                   ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "shaped", "tested"])
 
     fields = f"""doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string,
-        shaped array<{span}>, tested array<struct<start:long,end:long,step:long>>"""
+        shaped array<{span}>, tested array<struct<start:long,end:long,step:long,kept:boolean>>"""
     rows = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, fields), "secret-spans")
     level = discovery_level(rows)
     random = F.transform(
-        F.filter("tested", lambda x: x["step"] <= level),
+        F.filter("tested", lambda x: x["kept"] & (x["step"] <= level)),
         lambda x: F.struct(x["start"].alias("start"), F.lit(3).cast("long").alias("kind"), x["end"].alias("end")),
     )
     names = F.array(*map(F.lit, KINDS))
@@ -196,10 +220,11 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 def discovery_level(rows: DataFrame) -> int:
     """The largest step at which the expected share of false discoveries is still small enough."""
-    steps = rows.select(F.explode("tested.step").alias("step")).groupBy("step").count().orderBy("step").collect()
-    total, found, level = sum(r["count"] for r in steps), 0, -(10**9)
+    tests = rows.select(F.explode("tested").alias("test")).select("test.step", "test.kept")
+    steps = tests.groupBy("step").agg(F.count(F.lit(1)).alias("tests"), F.count_if("kept").alias("kept")).orderBy("step").collect()
+    total, found, level = sum(r["tests"] for r in steps), 0, -(10**9)
     for row in steps:
-        found += row["count"]
+        found += row["kept"]
         if row["step"] <= 0 and total * np.exp((row["step"] + 1) / STEPS_PER_UNIT) <= FALSE_DISCOVERIES * found:
             level = row["step"]
     return level
