@@ -7,12 +7,17 @@ compared by 64-bit hashes, computed over whole texts in windows of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time; a single longer word widens its own window.
 WINDOW_BYTES = 1 << 16
 
+#: Bytes of text that a task works on at a time; a single longer text is a slice of its own.
+SLICE_BYTES = 1 << 20
+
 #: The bytes between words.
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -23,6 +28,16 @@ _STEP_BACK = pow(_STEP, -1, 1 << 64)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def slices(batch: pa.RecordBatch, text: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of an Arrow batch in order, cut so that what is made of their texts fits in memory."""
+    bounds = text_bytes(text)[1]
+    start = 0
+    while start < len(batch):
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most_bytes, "right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """The values scrambled so that every bit depends on all bits of the input."""
     values = (values ^ (values >> np.uint64(30))) * _MIX[0]
