@@ -6,9 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidewise.llm.ngram_join import near_duplicate_groups, ranks, unseen_overlaps, without_near_duplicates
+from tidewise.llm import ngram_join
+from tidewise.llm.ngram_join import SizeBands, near_duplicate_groups, without_near_duplicates
+from tidewise.llm.words import shingle_sets, slices
 
 
 def ngrams(text: str | None, size: int) -> frozenset:
@@ -66,21 +69,38 @@ def test_empty_table(spark):
     assert near_duplicate_groups(docs).count() == 0
 
 
-def test_unlisted_ngrams_never_exceed_their_bound():
-    rng = np.random.default_rng(5)
-    common = rng.permutation(np.arange(-30, 30))
-    sets, lists = [], []
-    for _ in range(40):
-        own = np.sort(rng.choice(np.arange(-100, 100), rng.integers(1, 90), replace=False).view(np.uint64)).view(np.int64)
-        ordered = own[np.argsort(ranks(own, common), kind="stable")]
-        sets.append(set(own.tolist()))
-        lists.append(ordered[: rng.integers(1, len(own) + 1)])
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
-    sizes = np.array([len(x) for x in sets])
-    unseen = unseen_overlaps(np.concatenate(lists), bounds, sizes, common)
-    for i, one in enumerate(sets):
-        for j, other in enumerate(sets):
-            listed = len(set(lists[i].tolist()) & set(lists[j].tolist()))
-            assert len(one & other) <= listed + unseen[i, j]
-            if len(lists[i]) == len(one) and len(lists[j]) == len(other):
-                assert unseen[i, j] == 0
+@pytest.mark.parametrize("percent", [50, 80, 85, 99])
+def test_linked_sets_share_a_part(percent):
+    rng = np.random.default_rng(percent)
+    bands, shared, apart = SizeBands(percent), 0, 0
+    for _ in range(3000):
+        union = rng.choice(1 << 40, int(rng.choice([2, 3, 5, 8, 13, 40, 400])), replace=False)
+        differing = rng.integers(0, max(1, 2 * len(union) * (100 - percent) // 100) + 1)
+        cut = rng.integers(0, differing + 1)
+        one, other = np.sort(union[cut:]), np.sort(np.concatenate([union[:cut], union[differing:]]))
+        if not len(one) or not len(other) or np.array_equal(one, other):
+            continue
+        keys, ends = bands.keys(np.concatenate([one, other]).view(np.uint64), np.array([0, len(one), len(one) + len(other)]))
+        common = set(keys[: ends[1]].tolist()) & set(keys[ends[1] :].tolist())
+        if 100 * (len(union) - differing) >= percent * len(union):
+            assert common
+            shared += 1
+        apart += not common
+    assert shared > 100 and apart > 100
+
+
+def test_small_tiles_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE_ROWS", 4)
+    monkeypatch.setattr(ngram_join, "TILE_NGRAMS", 100)
+    found = near_duplicate_groups(spark.createDataFrame(texts(), "doc_id long, text string"), 4, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == groups_of_all_pairs(texts(), 4, 85)
+
+
+def test_a_batch_of_long_texts_is_read_in_slices():
+    column = pa.array(["word " * 3000, None, "one two three four five"] * 200)
+    batch = pa.record_batch([column], ["text"])
+    parts = list(slices(batch, column, 100_000))
+    assert max(part.nbytes for part in parts) < 300_000 and pa.concat_arrays([p.column(0) for p in parts]).equals(column)
+    values, bounds = shingle_sets(column, 4)
+    assert np.diff(bounds).tolist() == [1, 0, 2] * 200
+    assert np.array_equal(values[:3], values[3:6])

@@ -5,17 +5,15 @@ matrix with its own transpose.  Only blocks of it that can hold a link are
 computed:
 
 1. Texts with equal n-gram sets form one class; one of its texts stands for it.
-2. Two sets can only reach the similarity if they share one of their first few
-   n-grams in a common order (here rarest first), so classes that share none
-   fall into different blocks.  Links between candidates need not hold yet.
-3. Within a block, overlap counts are accumulated over slices of its n-grams
-   and pairs below the bound that follows from the two set sizes are dropped:
-   once with the first few n-grams, which splits most blocks up, and then with
-   all n-grams of what is left.
+2. Two sets that reach the similarity differ in few n-grams.  Dealt by hash into
+   more parts than that, they have a part in common that is equal n-gram for
+   n-gram.  Classes that have no equal part fall into different blocks.
+3. Within a block, overlap counts are accumulated over slices of its n-grams and
+   pairs below the bound that follows from the two set sizes are dropped.
 
 Blocks are cut into bands of similar set sizes, as sets of very different sizes
-cannot be linked, and large bands into tiles, one per pair of row ranges, so
-that no task holds more than two ranges of sets.
+cannot be linked, and large bands into tiles, one per pair of ranges, so that no
+task holds more than two ranges of sets.
 """
 
 from __future__ import annotations
@@ -30,90 +28,100 @@ from pyspark.sql import functions as F
 
 from tidewise.llm.graph import connected_components
 from tidewise.llm.storage import load, quoted, stored
-from tidewise.llm.words import shingle_sets
+from tidewise.llm.words import mixed, shingle_sets, slices
 
-#: Sets in one row range of a tile.
-TILE_ROWS = 1024
+#: Sets in one range of a tile, and their n-grams, on average.
+TILE_ROWS, TILE_NGRAMS = 1024, 1 << 21
 #: The largest set of a size band has about this many times the n-grams of the smallest.
 BAND_WIDTH = 1.4
-#: N-grams of each set that are compared before its text is: the more, the tighter the bound.
-LISTED = 96
 #: N-grams in one slice of a tile's product.
 SLICE_COLUMNS = 2048
 #: N-grams in more rows of a tile than this are multiplied as a dense matrix, others pair by pair.
 SPARSE_ROWS = 64
-#: An n-gram counts as common if it is in at least one of this many texts.
-COMMON_SHARE = 60_000
 
 
-def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
-    """Hashes of the n-grams that very many texts share, most frequent last.
+class SizeBands:
+    """Ranges of set sizes such that linked sets lie in the same range or in neighbouring ones.
 
-    Each batch of texts reports those in at least one of ``COMMON_SHARE`` of its
-    rows (and in two), and Spark adds the reports up over all texts.  The list
-    only orders n-grams, which the result does not depend on.  It holds at most
-    ``COMMON_SHARE`` times the mean set size.
+    ``starts[k]`` is the smallest size of band ``k``.  If the smaller of two
+    linked sets is in band ``k``, they differ in at most ``differing[k]``
+    n-grams.  Both are dealt into ``parts[k]`` parts, a few more than that, as
+    parts may stay empty.
     """
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, _ = shingle_sets(batch.column(0), words)
-            values, counts = np.unique(values, return_counts=True)
-            often = counts >= max(2, batch.num_rows / COMMON_SHARE)
-            yield pa.record_batch([values[often].view(np.int64), counts[often]], ["ngram", "texts"])
-
-    total = docs.count()
-    counted = docs.select("text").mapInArrow(frequent, "ngram long, texts long")
-    listed = (
-        counted.groupBy("ngram").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= total / COMMON_SHARE)
-    ).toArrow()
-    ngrams = listed["ngram"].to_numpy()
-    return ngrams[np.lexsort((ngrams, listed["texts"].to_numpy()))]
-
-
-def document_sets(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
+    def __init__(self, percent: int):
+        starts = [0, 1]
+        while starts[-1] < 1 << 40:
+            starts.append(max(starts[-1], (starts[-1] - 1) * 100 // percent) + 1)
+        self.starts = np.array(starts)
+        self.differing = (self.starts[1:] - 1) * (100 - percent) // percent
+        self.parts = self.differing + self.differing // 16 + 3
+
+    def keys(self, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the parts of each set, and where each set starts and ends in them.
+
+        Linked sets that are not equal have a hash in common.  A set with too few
+        filled parts to be sure of that gets one more, which all such sets of its
+        band share.
+        """
+        sizes = np.diff(bounds)
+        own = np.searchsorted(self.starts, sizes, "right") - 1
+        found, owners = [], []
+        for band in (own, own - 1):
+            rows = np.flatnonzero((band > 0) & (self.differing[band] > 0))
+            band = band[rows]
+            parts = self.parts[band]
+            first = np.concatenate([[0], np.cumsum(parts)])
+            member = np.repeat(np.arange(len(rows)), sizes[rows])
+            picked = np.arange(len(member)) - np.repeat(np.cumsum(sizes[rows]) - sizes[rows] - bounds[rows], sizes[rows])
+            hashed = mixed(values[picked].astype(np.uint64) + np.uint64(1))
+            place = first[member] + ((hashed >> np.uint64(24)) % parts[member].astype(np.uint64)).astype(np.int64)
+            total = np.zeros(first[-1], np.uint64)
+            np.add.at(total, place, hashed)
+            filled = np.zeros(first[-1], bool)
+            filled[place] = True
+            row = np.repeat(np.arange(len(rows)), parts)
+            names = ((band[row] << 44) + np.arange(first[-1]) - first[row]).astype(np.uint64)
+            found.append(mixed(total + mixed(names))[filled])
+            owners.append(rows[row[filled]])
+            few = np.flatnonzero(np.bincount(row[filled], minlength=len(rows)) <= self.differing[band])
+            found.append(mixed(band[few].astype(np.uint64)))
+            owners.append(rows[few])
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1))
+
+
+def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: ``text_key`` (a hash of the text), ``n_shingles``, ``set_id`` (one of the
-    whole set; null if empty) and ``first``, the n-grams of which any linked set must share one."""
-    # At most COMMON_SHARE times the mean set size.
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    whole set; null if empty) and ``parts``, of which any linked set must share one."""
+    bands = SizeBands(percent)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, bounds = shingle_sets(batch.column(1), words)
-            values = values.view(np.int64)
-            order = ranks(values, shared.value)
-            ids, firsts = [], []
-            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                own, count = values[start:end], end - start
-                keep = max(LISTED, needed(count, percent))
-                late = order[start:end]
-                chosen = own[np.argsort(late, kind="stable")[:keep]] if late.any() else own[:keep]
-                ids.append(set_id(own) if count else None)
-                firsts.append(chosen if count else own)
-            lengths = np.concatenate([[0], np.cumsum([len(x) for x in firsts])]).astype(np.int32)
-            flat = np.concatenate([*firsts, values[:0]])
-            yield pa.record_batch(
-                [batch.column(0), batch.column(2), pa.array(np.diff(bounds)), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(lengths, flat)],
-                ["doc_id", "text_key", "n_shingles", "set_id", "first"],
-            )
+            for part in slices(batch, batch.column(1)):
+                values, bounds = shingle_sets(part.column(1), words)
+                keys, ends = bands.keys(values, bounds)
+                yield pa.record_batch(
+                    [
+                        part.column(0),
+                        part.column(2),
+                        pa.array(np.diff(bounds)),
+                        set_ids(values, bounds),
+                        pa.ListArray.from_arrays(ends.astype(np.int32), keys.view(np.int64)),
+                    ],
+                    ["doc_id", "text_key", "n_shingles", "set_id", "parts"],
+                )
 
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(
-        described, "doc_id long, text_key long, n_shingles long, set_id long, first array<long>"
+        described, "doc_id long, text_key long, n_shingles long, set_id long, parts array<long>"
     )
 
 
-def ranks(values: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The place of each n-gram in ``common``, from 1; 0 for all others, which come before them."""
-    if not len(common):
-        return np.zeros(len(values), np.int64)
-    by_value = np.argsort(common, kind="stable")
-    place = by_value[np.minimum(np.searchsorted(common, values, sorter=by_value), len(common) - 1)]
-    return np.where(common[place] == values, place + 1, 0)
-
-
-def needed(count: int, percent: int) -> int:
-    """How many n-grams of a set of ``count`` must be looked up so that no similar set is missed."""
-    return count - -(-percent * count // 100) + 1
+def set_ids(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A 64-bit hash of each set of n-grams given in ascending order; null for an empty one."""
+    ends = zip(bounds[:-1].tolist(), bounds[1:].tolist())
+    return pa.array([set_id(values[start:end]) if start < end else None for start, end in ends], pa.int64())
 
 
 def set_id(values: np.ndarray) -> int:
@@ -123,23 +131,15 @@ def set_id(values: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(values.tobytes())).view(np.int64))
 
 
-def candidate_blocks(sets: DataFrame, percent: int) -> DataFrame:
+def candidate_blocks(keys: DataFrame) -> DataFrame:
     """``set_id`` and ``block`` of every class that may have a link to another one.
 
-    Classes that share a listed n-gram are chained in order of their size, and
-    the chain is cut where the next one is too large for the similarity.
+    ``keys`` has one row for each ``key`` of a ``set_id``.  All sets with a key
+    are tied to the first of them, as they come.
     """
-    count = F.col("n_shingles")
-    needed = count - F.floor((count * percent + 99) / 100) + 1
-    listed = sets.select("set_id", "n_shingles", F.explode(F.slice("first", F.lit(1), needed.cast("int"))).alias("ngram"))
-    by_size = Window.partitionBy("ngram").orderBy("n_shingles", "set_id")
-    chained = listed.select(
-        F.col("set_id").alias("a"),
-        F.lag("set_id").over(by_size).alias("b"),
-        "n_shingles",
-        F.lag("n_shingles").over(by_size).alias("smaller"),
-    ).where(F.col("smaller") * 100 >= F.col("n_shingles") * percent)
-    return connected_components(chained.select("a", "b")).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
+    with_key = Window.partitionBy("key").orderBy("set_id").rowsBetween(Window.unboundedPreceding, 0)
+    tied = keys.select(F.col("set_id").alias("a"), F.first("set_id").over(with_key).alias("b"))
+    return connected_components(tied).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
 
 
 def tiled(members: DataFrame, percent: int) -> DataFrame:
@@ -154,7 +154,8 @@ def tiled(members: DataFrame, percent: int) -> DataFrame:
 
     count = F.col("n_shingles")
     banded = members.withColumn("band", F.explode(F.sequence(band(count * percent / 100), band(count))))
-    sizes = banded.groupBy("block", "band").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("ranges"))
+    ranges = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_ROWS, F.sum("n_shingles") / TILE_NGRAMS))
+    sizes = banded.groupBy("block", "band").agg(ranges.alias("ranges"))
     return (
         banded.join(sizes, ["block", "band"])
         .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("ranges")))
@@ -171,47 +172,6 @@ def by_tile(rows: DataFrame):
     return rows.repartition(partitions, *tile).groupBy(*tile)
 
 
-def likely_blocks(candidates: DataFrame, sets: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
-    """Smaller blocks, from the overlaps of the first n-grams alone.
-
-    ``candidates`` has ``block``, ``set_id`` and ``n_shingles``, ``sets`` the ``first`` of each set, in
-    the order that ``common`` gives.
-    """
-    shared = sets.sparkSession.sparkContext.broadcast(common)
-
-    def product(table: pa.Table) -> pa.Table:
-        ids, sizes = table["set_id"].to_numpy(), table["n_shingles"].to_numpy()
-        first = table["first"].combine_chunks()
-        values, bounds = first.flatten().to_numpy(), np.concatenate([[0], np.cumsum(first.value_lengths().to_numpy())])
-        a, b = linked_rows(values, bounds, sizes, percent, unseen_overlaps(values, bounds, sizes, shared.value))
-        return pa.table({"a": ids[a], "b": ids[b]})
-
-    listed = tiled(candidates, percent).join(sets.select("set_id", "first"), "set_id")
-    links = by_tile(listed).applyInArrow(product, "a long, b long")
-    return connected_components(links).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
-
-
-def unseen_overlaps(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """For every two rows, the most n-grams they can share besides those listed for both.
-
-    Up to where the shorter-reaching list ends, both lists are complete.  So all
-    other shared n-grams come after that place in both sets.
-    """
-    ngrams, which = np.unique(values, return_inverse=True)
-    place = np.empty(len(ngrams), np.int64)
-    place[np.lexsort((ngrams.view(np.uint64), ranks(ngrams, common)))] = np.arange(len(ngrams))
-    place, listed, count = place[which], np.diff(bounds), len(sizes)
-    ends = np.where(listed < sizes, place[bounds[1:] - 1], len(ngrams))
-    by_end = np.argsort(ends, kind="stable")
-    passed = np.searchsorted(ends[by_end], place)  # lists that end before this n-gram
-    row = np.repeat(np.arange(count), listed)
-    times = np.bincount(row * (count + 1) + passed, minlength=count * (count + 1)).reshape(count, count + 1)
-    after = np.empty((count, count), np.float32)
-    after[:, by_end] = times[:, :0:-1].cumsum(1)[:, ::-1]
-    after += (sizes - listed)[:, None]
-    return np.minimum(after, after.T)
-
-
 def linked_sets(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join up all classes of a tile that are linked in it.
 
@@ -222,7 +182,7 @@ def linked_sets(members: DataFrame, docs: DataFrame, words: int, percent: int) -
     def product(table: pa.Table) -> pa.Table:
         ids = table["set_id"].to_numpy()
         values, bounds = shingle_sets(table["text"].combine_chunks(), words)
-        own = np.array([set_id(values[s:e].view(np.int64)) if s < e else 0 for s, e in zip(bounds[:-1], bounds[1:])], np.int64)
+        own = set_ids(values, bounds).fill_null(0).to_numpy()
         once = np.zeros(len(ids), bool)
         once[np.unique(ids, return_index=True)[1]] = True
         right = own == ids
@@ -231,26 +191,22 @@ def linked_sets(members: DataFrame, docs: DataFrame, words: int, percent: int) -
             rows = rows[np.unique(ids[rows], return_index=True)[1]]
             values = np.concatenate([values[:0], *(values[bounds[r] : bounds[r + 1]] for r in rows)])
             bounds, ids = np.concatenate([[0], np.cumsum(np.diff(bounds)[rows])]), ids[rows]
-        a, b = linked_rows(values, bounds, np.diff(bounds), percent)
+        a, b = linked_rows(values, bounds, percent)
         return pa.table({"a": ids[a], "b": ids[b]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return by_tile(tiled(members, percent).join(texts, "doc_id").drop("doc_id")).applyInArrow(product, "a long, b long")
 
 
-def linked_rows(
-    values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, percent: int, unseen: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Join up all rows whose sets may reach the similarity, by the product of the incidence matrix.
+def linked_rows(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join up all rows whose sets reach the similarity, by the product of the incidence matrix.
 
-    ``values`` holds all or the first n-grams of each row, ``sizes`` how many it has
-    and ``unseen`` how many more every two rows may share (none if not given).
     Each row is paired with the first one that it is linked with, directly or
     over others.
     """
-    listed, count = np.diff(bounds), len(bounds) - 1
+    sizes, count = np.diff(bounds), len(bounds) - 1
     _, column, shared = np.unique(values, return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(count), listed)
+    row = np.repeat(np.arange(count), sizes)
     used = shared[column] > 1
     column, row = column[used], row[used]
     order = np.lexsort((row, column))
@@ -267,8 +223,8 @@ def linked_rows(
     linked = np.zeros((count, count), bool)
     for start in range(0, count, 256):  # a few rows at a time, as these take more memory than the counts
         part = slice(start, start + 256)
-        most = overlap[part].astype(np.float64) + (0 if unseen is None else unseen[part])
-        linked[part] = (overlap[part] > 0) & (100 * most >= percent * (sizes[part, None] + sizes - most))
+        common = overlap[part].astype(np.float64)
+        linked[part] = (common > 0) & (100 * common >= percent * (sizes[part, None] + sizes - common))
     first, before = np.arange(count), None
     while before is None or np.any(first != before):
         before = first
@@ -304,16 +260,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, percent: int = 85) ->
     group of its own, with a null ``group_id``.  Equal n-grams are told by 64-bit hashes.  Rows that share
     a ``doc_id`` but not the text are compared each by its own text.
     """
-    common = common_ngrams(docs, words)
-    sets = stored(document_sets(docs, words, percent, common), "ngram-sets")
+    sets = stored(document_sets(docs, words, percent), "ngram-sets")
+    blocks = candidate_blocks(sets.select("set_id", F.explode("parts").alias("key")))
+    return groups_within(stored(blocks, "ngram-blocks"), sets, docs, words, percent)
+
+
+def groups_within(blocks: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The group of each document, from links between sets of the same block.
+
+    ``blocks`` gives a ``block`` to every ``set_id`` that may have a link, ``sets``
+    has the ``doc_id``, ``text_key``, ``set_id`` and ``n_shingles`` of each of ``docs``.
+    Returns what :func:`near_duplicate_groups` does.
+    """
     with_set = sets.where("set_id is not null")
     classes = with_set.groupBy("set_id").agg(F.min("doc_id").alias("smallest"), F.max("n_shingles").alias("n_shingles"))
-    one_each = with_set.dropDuplicates(["set_id"]).select("set_id", "n_shingles", "first")
-    blocks = stored(candidate_blocks(one_each, percent), "ngram-candidates")
-    candidates = blocks.join(classes, "set_id").select("set_id", "block", "n_shingles")
-    blocks = stored(likely_blocks(candidates, one_each, percent, common), "ngram-blocks")
-    numbers = blocks.join(classes, "set_id").select("set_id", "block", "n_shingles", F.col("smallest").alias("doc_id"))
-    groups = connected_components(linked_sets(numbers, docs, words, percent))
+    members = blocks.join(classes, "set_id").select("set_id", "block", "n_shingles", F.col("smallest").alias("doc_id"))
+    groups = connected_components(linked_sets(members, docs, words, percent))
     tied = groups.join(classes, groups["node"] == classes["set_id"]).select("root", "set_id", "smallest")
     lowest = tied.groupBy("root").agg(F.min("smallest").alias("component_id"))
     tied = tied.join(lowest, "root").select("set_id", "root", "component_id")

@@ -111,8 +111,18 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each row, ascending, and where each row starts and ends in them.
 
     A shingle is a run of ``size`` words.  A shorter text is one shingle of all
-    its words; a text without words, or null, has none.
+    its words; a text without words, or null, has none.  Texts are read in slices
+    of bounded size.
     """
+    batch = pa.record_batch([column], ["text"])
+    found = [slice_sets(part.column(0), size) for part in slices(batch, column)]
+    sizes = [np.diff(bounds) for _, bounds in found]
+    values = np.concatenate([np.zeros(0, np.uint64), *(values for values, _ in found)])
+    return values, np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))])
+
+
+def slice_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`shingle_sets` returns, for one slice of texts."""
     words, bounds = word_hashes(*text_bytes(column))
     starts, counts = bounds[:-1], np.diff(bounds)
     weights = powers(_STEP, size + 1)[1:]
