@@ -94,20 +94,27 @@ class SizeBands:
 
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: ``text_key`` (a hash of the text), ``n_shingles``, ``set_id`` (one of the
-    whole set; null if empty) and ``parts``, of which any linked set must share one."""
+    whole set; null if empty) and ``parts``, of which any linked set must share one.
+
+    Of the copies that a task reads, most have no ``parts``, so that very many
+    copies of a text do not become as many rows of each part.
+    """
     bands = SizeBands(percent)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = SeenSets()
         for batch in batches:
             for part in slices(batch, batch.column(1)):
                 values, bounds = shingle_sets(part.column(1), words)
-                keys, ends = bands.keys(values, bounds)
+                ids = set_ids(values, bounds)
+                values, own_bounds = selected(values, bounds, seen.new(ids))
+                keys, ends = bands.keys(values, own_bounds)
                 yield pa.record_batch(
                     [
                         part.column(0),
                         part.column(2),
                         pa.array(np.diff(bounds)),
-                        set_ids(values, bounds),
+                        ids,
                         pa.ListArray.from_arrays(ends.astype(np.int32), keys.view(np.int64)),
                     ],
                     ["doc_id", "text_key", "n_shingles", "set_id", "parts"],
@@ -118,6 +125,32 @@ def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
+class SeenSets:
+    """The sets that a task has met, forgotten when there are many."""
+
+    MOST = 1_000_000
+
+    def __init__(self) -> None:
+        self.ids: set[int] = set()
+
+    def new(self, ids: pa.Array) -> np.ndarray:
+        """Which of the sets (null if empty) were not met before."""
+        found = np.zeros(len(ids), bool)
+        if len(self.ids) > self.MOST:
+            self.ids.clear()
+        for k, one in enumerate(ids.to_pylist()):
+            if one is not None and one not in self.ids:
+                self.ids.add(one)
+                found[k] = True
+        return found
+
+
+def selected(values: np.ndarray, bounds: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the rows to keep; all other rows are empty."""
+    sizes = np.diff(bounds)
+    return values[np.repeat(keep, sizes)], np.concatenate([[0], np.cumsum(np.where(keep, sizes, 0))])
+
+
 def set_ids(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A 64-bit hash of each set of n-grams given in ascending order; null for an empty one."""
     ends = zip(bounds[:-1].tolist(), bounds[1:].tolist())
@@ -183,14 +216,10 @@ def linked_sets(members: DataFrame, docs: DataFrame, words: int, percent: int) -
         ids = table["set_id"].to_numpy()
         values, bounds = shingle_sets(table["text"].combine_chunks(), words)
         own = set_ids(values, bounds).fill_null(0).to_numpy()
+        rows = np.flatnonzero(own == ids)
         once = np.zeros(len(ids), bool)
-        once[np.unique(ids, return_index=True)[1]] = True
-        right = own == ids
-        if not np.all(right & once):
-            rows = np.flatnonzero(right)
-            rows = rows[np.unique(ids[rows], return_index=True)[1]]
-            values = np.concatenate([values[:0], *(values[bounds[r] : bounds[r + 1]] for r in rows)])
-            bounds, ids = np.concatenate([[0], np.cumsum(np.diff(bounds)[rows])]), ids[rows]
+        once[rows[np.unique(ids[rows], return_index=True)[1]]] = True
+        values, bounds = selected(values, bounds, once)
         a, b = linked_rows(values, bounds, percent)
         return pa.table({"a": ids[a], "b": ids[b]})
 
