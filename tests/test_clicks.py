@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -24,6 +25,8 @@ ORACLE_CASES = [
     (jobs.latest_click_count_per_key, jobs.LATEST_CLICK_COUNT_PER_KEY_SQL),
     (jobs.summed_latest_click_counts, jobs.SUMMED_LATEST_CLICK_COUNTS_SQL),
     (jobs.click_analysis, jobs.CLICK_ANALYSIS_SQL),
+    (jobs.click_sessions, jobs.CLICK_SESSIONS_SQL),
+    (jobs.click_count_audit, jobs.CLICK_COUNT_AUDIT_SQL),
 ]
 
 
@@ -101,3 +104,34 @@ def test_changelog_latest_equals_counts(spark, sf001, tmp_path):
     changelog = jobs.click_counts_changelog(spark, sf001, str(tmp_path / "c"))
     latest = latest_per_key(changelog, ["key"], ["count"])
     assert_same_rows(spark_rows(latest), spark_rows(jobs.click_running_counts(spark, sf001)))
+
+
+def visits_by_loop(clicks, gap):
+    found = []
+    for key, at in sorted(clicks):
+        if found and found[-1][0] == key and at - found[-1][2] <= gap:
+            found[-1][2:] = [at, found[-1][3] + 1]
+        else:
+            found.append([key, at, at, 1])
+    return sorted(map(tuple, found))
+
+
+@pytest.mark.parametrize("gap", [dt.timedelta(minutes=30), dt.timedelta(seconds=7), dt.timedelta(0)])
+def test_sessions_equal_a_loop_over_sorted_clicks(spark, gap):
+    draw = random.Random(2)
+    clicks = [("busy", T0 + dt.timedelta(seconds=draw.randrange(90_000))) for _ in range(4000)]
+    clicks += [(f"u{k % 9}", T0 + draw.randrange(60) * gap / 2 - dt.timedelta(days=20_600)) for k in range(300)]
+    clicks += clicks[:50] + [("u1", T0), ("u1", T0 + gap), ("u2", T0), ("u2", T0 + gap + dt.timedelta(microseconds=1))]
+    draw.shuffle(clicks)
+    rows = [(0, k, at, key, "click") for k, (key, at) in enumerate(clicks)] + [(0, 0, T0, None, "click"), (0, 0, T0, "u3", None)]
+    found = ops.click_sessions(spark.createDataFrame(rows, tables.TOPIC_SCHEMA), gap)
+    assert_same_rows(spark_rows(found), visits_by_loop(clicks, gap))
+
+
+def test_audit_names_every_status(spark):
+    big = 2**63 - 1
+    counts = spark.createDataFrame([("same", 5), ("late", big), ("early", 1), ("silent", 2)], "key string, count long")
+    latest = spark.createDataFrame([("same", 5), ("late", -big - 1), ("early", big), ("ghost", 0), (None, 7)], "key string, count long")
+    assert sorted(spark_rows(ops.click_count_audit(counts, latest))) == [
+        ("early", 1, big, "ahead"), ("ghost", None, 0, "unknown"), ("late", big, -big - 1, "behind"),
+        ("same", 5, 5, "equal"), ("silent", 2, None, "unpublished")]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import Counter
 
 import pytest
 
@@ -150,3 +152,39 @@ def test_utc_date_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [dt.date(2026, 4, 1), dt.date(1969, 12, 31)]
+
+
+def test_line_breaks_survive_the_csv_load(spark, tmp_path):
+    names = ["a\nb", "c\r\nd", 'say "x",\n', "plain", "", None]
+    rows = [(k, name, None, 1, 1.5, 30, "F") for k, name in enumerate(names)]
+    spark.createDataFrame(rows, tables.RENTAL_SCHEMA).write.parquet(str(tmp_path / "bike_rentals.parquet"))
+    back = jobs.rentals_csv_load(spark, str(tmp_path)).orderBy("rental_id").collect()
+    assert [r.start_station for r in back] == names
+
+
+def test_forecast_is_better_than_the_mean(spark, sf001):
+    rentals = tables.load(spark, sf001, tables.BIKE_RENTALS)
+    found = jobs.rental_demand_forecast(spark, sf001).collect()
+    known = [r for r in rentals.collect() if r.start_station is not None and r.start_time is not None]
+    day = max(r.start_time for r in known).replace(hour=0, minute=0, second=0, microsecond=0)
+    week = day - dt.timedelta(days=6)
+    past = [r for r in known if r.start_time < week]
+    first = min(r.start_time for r in past).replace(hour=0, minute=0, second=0, microsecond=0)
+    hours = (week - first) / dt.timedelta(hours=1)
+    mean, actual = Counter(r.start_station for r in past), Counter()
+    for r in known:
+        if r.start_time >= week:
+            actual[r.start_station, r.start_time.replace(minute=0, second=0, microsecond=0)] += 1
+    assert len(found) == len({(r.start_station, r.hour_start) for r in found}) == 168 * len(mean)
+    assert all(r.actual_rentals == actual[r.start_station, r.hour_start] and 0 <= r.expected_rentals < math.inf for r in found)
+    error = sum((r.expected_rentals - r.actual_rentals) ** 2 for r in found)
+    assert error < 0.95 * sum((mean[r.start_station] / hours - r.actual_rentals) ** 2 for r in found)
+
+
+def test_forecast_without_history(spark):
+    at = dt.datetime(2026, 4, 1, 8, tzinfo=dt.timezone.utc)
+    one = spark.createDataFrame([(1, "A", at, 1, 1.0, 30, "F"), (2, None, at - dt.timedelta(days=90), 1, 1.0, 30, "F")], tables.RENTAL_SCHEMA)
+    assert ops.rental_demand_forecast(one).count() == 0
+    assert ops.rental_demand_forecast(one.limit(0)).count() == 0
+    short = one.union(spark.createDataFrame([(3, "B", at - dt.timedelta(days=7), 1, 1.0, 30, "F")], tables.RENTAL_SCHEMA))
+    assert {r.start_station for r in ops.rental_demand_forecast(short).collect()} == {"B"}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewise.operators import sales as ops
 from tidewise.plans import sales as jobs
+from tidewise.sources import documents, zones
 
 from .conftest import assert_same_rows, duckdb_rows, spark_rows
 
@@ -29,6 +30,9 @@ ORACLE_CASES = [
     (jobs.sales_raw_landing, jobs.SALES_RAW_LANDING_SQL, False),
     (jobs.sales_etl, jobs.SALES_ETL_SQL, False),
     (jobs.sales_breakdown, jobs.SALES_BREAKDOWN_SQL, False),
+    (jobs.sales_folder_etl, jobs.SALES_FOLDER_ETL_SQL, False),
+    (jobs.sales_register, jobs.SALES_REGISTER_SQL, False),
+    (jobs.sales_daily_load, jobs.SALES_DAILY_LOAD_SQL, False),
 ]
 
 
@@ -153,13 +157,13 @@ def test_quoted_header_is_accepted(spark):
     assert df.select(ops.header_ok(F.col("header"))).first()[0] is True
 
 
-def test_landing_writes_one_folder_per_file(spark, six, tmp_path):
+def test_landing_writes_each_file_under_its_name(spark, six, tmp_path):
     zone = str(tmp_path / "raw")
     lines = jobs.sales_raw_landing(spark, six, zone)
     assert lines.count() == 7
-    assert os.listdir(zone).count("file_name=ventes.csv") == 1
-    back = spark.read.text(zone).where(F.col("file_name") == "ventes.csv").collect()
-    assert back[0].value == HEADER and len(back) == 7
+    assert [name for name in os.listdir(zone) if name[0] not in "._"] == ["ventes.csv"]
+    back = open(os.path.join(zone, "ventes.csv"), encoding="utf-8").read().split("\n")
+    assert back[0] == HEADER and len(back) == 8 and back[-1] == ""
 
 
 def test_table_load_replaces(spark, six, tmp_path):
@@ -207,8 +211,6 @@ def test_clean_zone_bad_number_fails(spark, tmp_path):
 
 
 def test_zone_audit_fails_on_missing_or_empty_zone(spark, tmp_path):
-    from tidewise.sources import zones
-
     with pytest.raises(Exception):
         zones.zone_file_sizes(spark, str(tmp_path / "missing"))
     (tmp_path / "empty").mkdir()
@@ -217,8 +219,6 @@ def test_zone_audit_fails_on_missing_or_empty_zone(spark, tmp_path):
 
 
 def test_zone_audit_reports_landed_sizes(spark, six, tmp_path):
-    from tidewise.sources import zones
-
     zone = str(tmp_path / "raw")
     jobs.sales_raw_landing(spark, six, zone)
     sizes = zones.zone_file_sizes(spark, zone).collect()
@@ -231,3 +231,67 @@ def test_json_document_without_keys(spark, tmp_path):
     assert jobs.city_totals_json(spark, tdir, target).count() == 0
     part = [f for f in os.listdir(target) if f.startswith("part-")][0]
     assert open(os.path.join(target, part), encoding="utf-8").read() == "{}\n"
+
+
+def test_landing_replaces_and_keeps_empty_files_and_line_breaks(spark, tmp_path):
+    files = [(1, "a b.csv", T0, 1, HEADER), (2, "void.csv", T0, 0, None), (3, "bare.csv", T0, 1, HEADER)]
+    fields = ["one\ntwo", 'say "x", "y"', "tab\t", "\r\n", None]
+    tdir = _tables(spark, tmp_path, files, [(1, 3, *fields), (1, 2, *SIX_SALES[0]), (2, 2, *SIX_SALES[1])])
+    zone = tmp_path / "raw"
+    zone.mkdir()
+    (zone / "old.csv").write_text("from the last landing")
+    lines = jobs.sales_raw_landing(spark, tdir, str(zone)).collect()
+    assert sorted(name for name in os.listdir(zone) if name[0] not in "._") == ["a b.csv", "bare.csv", "void.csv"]
+    assert (zone / "void.csv").stat().st_size == 0
+    assert_same_rows([tuple(r) for r in lines], duckdb_rows(tdir, jobs.SALES_RAW_LANDING_SQL))
+    records = {(r.file_name, r.line_no): r.fields for r in zones.read_records(spark, str(zone)).collect()}
+    assert records["a b.csv", 3] == [f or "" for f in fields] and records["bare.csv", 1] == HEADER.split(",")
+
+
+def test_folder_job_reads_only_the_folder(spark, tmp_path):
+    zone = tmp_path / "in"
+    zone.mkdir()
+    # Files made up for the test, as other programs write them.
+    (zone / "quoted.csv").write_text('"id_vente",ville,produit,prix,quantite\r\n1,"A\nB","P,1",2.5,4\r\n\r\n1,A,P,1,1', newline="")
+    (zone / "short.csv").write_text(HEADER + "\n1,A,P,1\n")
+    (zone / "bom.csv").write_text("\ufeff" + HEADER + "\n1,A,P,1,1\n", encoding="utf-8")
+    (zone / "bare.csv").write_text(HEADER)
+    (zone / "void.csv").write_text("")
+    found = {r.file_name: tuple(r)[1:] for r in jobs.take_in_folder(spark, str(zone), str(tmp_path / "clean")).collect()}
+    assert found == {"quoted.csv": ("accepted", 2, 11.0), "short.csv": ("number", 1, None), "bom.csv": ("header", 1, None),
+                     "bare.csv": ("accepted", 0, 0.0), "void.csv": ("empty", 0, None)}
+    clean = spark.read.option("header", True).option("multiLine", True).csv(str(tmp_path / "clean"))
+    assert clean.columns == ops.CLEAN_COLUMNS and {r.ville for r in clean.collect()} == {"A\nB", "A"}
+    for missing in ("nowhere", "clean/none"):
+        with pytest.raises(Exception):
+            jobs.take_in_folder(spark, str(tmp_path / missing), str(tmp_path / "out"))
+
+
+def test_register_keeps_last_versions_and_one_spelling(spark, tmp_path):
+    files = [(1, "late.csv", T0 + dt.timedelta(days=1), 1, HEADER), (2, "early.csv", T0, 1, HEADER), (3, "tie.csv", T0 + dt.timedelta(days=1), 1, HEADER)]
+    rows = [(2, 2, "7", "Rabat", "PC", "1", "1"), (1, 2, "7", "Rabat", "PC", "2", "1"), (3, 2, "7", "RABAT ", "pc", "3", "1"),
+            (1, 3, "", "Fe\u0300s", "PC", "4", "1"), (1, 4, None, "F\u00e8s", None, "5", "1"), (1, 5, "", "f\u00e8s", " ", "6", "1"), (1, 6, "8", "rabat", "Pc", "7", "1")]
+    tdir = _tables(spark, tmp_path, files, rows)
+    found = {(r.file_id, r.line_no): (r.ville, r.produit, r.prix) for r in jobs.sales_register(spark, tdir).collect()}
+    assert found == {(3, 2): ("RABAT", "PC", 3.0), (1, 3): ("F\u00e8s", "PC", 4.0), (1, 4): ("F\u00e8s", "", 5.0),
+                     (1, 5): ("F\u00e8s", "", 6.0), (1, 6): ("RABAT", "PC", 7.0)}
+    assert_same_rows(spark_rows(jobs.sales_register(spark, tdir)), duckdb_rows(tdir, jobs.SALES_REGISTER_SQL))
+
+
+def test_a_day_loaded_again_replaces_only_itself(spark, tmp_path):
+    later = T0 + dt.timedelta(days=1)
+    files = [(1, "a.csv", T0, 1, HEADER), (2, "b.csv", later, 1, HEADER)]
+    tdir = _tables(spark, tmp_path, files, [(1, 2, *SIX_SALES[0]), (2, 2, *SIX_SALES[1]), (2, 3, *SIX_SALES[4])])
+    days, table = [T0.date(), later.date()], "daily_revenue_test"
+
+    def content():
+        return {(str(r.day), r.ville): r.total_montant for r in documents.loaded_days(spark, table, "ville").collect()}
+
+    jobs.load_sales_days(spark, tdir, days, table, str(tmp_path / "days"))
+    assert content() == {("2026-04-01", "Casablanca"): 16000.0, ("2026-04-02", "Rabat"): 1500.0, ("2026-04-02", "Tanger"): 8500.0}
+    _tables(spark, tmp_path, files, [(1, 2, *SIX_SALES[2]), (2, 2, *SIX_SALES[1])])
+    jobs.load_sales_days(spark, tdir, days[1:], table, str(tmp_path / "days"))
+    assert content() == {("2026-04-01", "Casablanca"): 16000.0, ("2026-04-02", "Rabat"): 1500.0}
+    _tables(spark, tmp_path, files[:1], [(1, 2, *SIX_SALES[2])])
+    jobs.load_sales_days(spark, tdir, days[1:], table, str(tmp_path / "days"))
+    assert content() == {("2026-04-01", "Casablanca"): 16000.0}

@@ -9,13 +9,18 @@ the record position, which also aggregates partially.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewise.functions.numbers import java_long
 from tidewise.functions.time import utc_date
 from tidewise.operators.rows import keep_computed
 
+#: A click that comes later than this after the user's last one begins a new visit.
+VISIT_GAP = timedelta(minutes=30)
+
 _RECORD = ["topic_partition", "topic_offset", "event_time", "key"]
 
 
@@ -81,3 +86,45 @@ def summed_latest_click_counts(valid: DataFrame) -> DataFrame:
     latest = latest_click_count_per_key(valid).where(F.col("key").isNotNull())
     total = F.sum(F.col("count").cast("decimal(38,0)"))
     return latest.agg(F.coalesce(total, F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_clicks"))
+
+
+def click_sessions(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Each user's visits: clicks that follow one another at most ``gap`` apart.
+
+    Clicks are first counted per user and stretch of time no longer than ``gap``.
+    These clicks belong together, so however busy a user is, only one row for each
+    stretch is left to be put in order.
+    """
+    length = max(1, gap // timedelta(microseconds=1))
+    time = F.unix_micros("event_time")
+    parts = (
+        counted_clicks(events)
+        .groupBy("key", (time - F.pmod(time, F.lit(length))).alias("stretch"))
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("clicks"))
+    )
+    of_user = Window.partitionBy("key").orderBy("stretch")
+    since = F.unix_micros("first") - F.unix_micros(F.lag("last").over(of_user))
+    begins = parts.withColumn("begins", F.coalesce(since > F.lit(gap // timedelta(microseconds=1)), F.lit(True)).cast("long"))
+    return (
+        begins.withColumn("visit", F.sum("begins").over(of_user.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("key", "visit")
+        .agg(F.min("first").alias("first_click"), F.max("last").alias("last_click"), F.sum("clicks").alias("nb_clicks"))
+        .drop("visit")
+    )
+
+
+def click_count_audit(counts: DataFrame, published: DataFrame) -> DataFrame:
+    """Each user's counted clicks beside the count last published, and how they compare.
+
+    Both inputs have ``key`` and ``count``, one row per user; null keys are left out.
+    """
+    clicks = counts.where("key is not null").select("key", F.col("count").alias("clicks"))
+    latest = published.where("key is not null").select("key", F.col("count").alias("published"))
+    status = (
+        F.when(F.col("published").isNull(), "unpublished")
+        .when(F.col("clicks").isNull(), "unknown")
+        .when(F.col("published") == F.col("clicks"), "equal")
+        .when(F.col("published") < F.col("clicks"), "behind")
+        .otherwise("ahead")
+    )
+    return clicks.join(latest, "key", "full").select("key", "clicks", "published", status.alias("status"))

@@ -174,3 +174,55 @@ def age_group_ranking(rentals: DataFrame) -> DataFrame:
 def rentals_preview(rentals: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` rentals with the smallest ``rental_id``, all columns unchanged."""
     return rentals.orderBy(F.col("rental_id").asc()).limit(n)
+
+
+#: Weeks that the usual profile weighs against a station's own rentals in an hour of the week.
+PRIOR_WEEKS = 26.0
+_WEEK_HOURS = 168
+
+
+def rental_demand_forecast(rentals: DataFrame, prior_weeks: float = PRIOR_WEEKS) -> DataFrame:
+    """Expected and actual rentals per station and hour of the last seven UTC days, from
+    the rentals before them.
+
+    A station's own rentals in an hour of the week are few, so they are drawn
+    towards what its size and the usual day and week let expect: the more weeks
+    of history there are, the less.  Rentals without station or start time are
+    left out; without history there are no rows.
+    """
+    known = rentals.where("start_station is not null and start_time is not null")
+    hour = F.floor(F.unix_micros("start_time") / 3_600_000_000)
+    first, last = known.agg(F.min(hour), F.max(hour)).first()
+    if first is None:
+        first = last = 0
+    week, first = (last // 24 - 6) * 24, first // 24 * 24
+    hours = max(week - first, 1)
+    counts = known.groupBy("start_station", F.pmod(hour, F.lit(_WEEK_HOURS)).cast("int").alias("slot")).agg(
+        F.count(F.when(hour < week, 1)).alias("past"), F.count(F.when(hour >= week, 1)).alias("actual_rentals")
+    )
+    stations = counts.groupBy("start_station").agg(F.sum("past").alias("total")).where("total > 0")
+    grid = stations.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
+
+    # One row per hour of the week: how often the history has it, and how busy it is against the mean.
+    slot = F.col("slot")
+    times = F.floor((week - 1 - slot) / _WEEK_HOURS) - F.floor((first - 1 - slot) / _WEEK_HOURS)
+    slots = counts.sparkSession.range(_WEEK_HOURS).select(F.col("id").cast("int").alias("slot"), times.alias("times"))
+    slots = slots.join(counts.groupBy("slot").agg(F.sum("past").alias("all")), "slot", "left").na.fill(0, ["all"])
+
+    def against_mean(part: Column) -> Column:
+        same, every = Window.partitionBy(part), Window.partitionBy()
+        mean = F.sum("all").over(every) / F.lit(hours)
+        return F.coalesce(F.try_divide(F.try_divide(F.sum("all").over(same), F.sum("times").over(same)), mean), F.lit(1.0))
+
+    usual = slots.select("slot", "times", (against_mean(slot % 24) * against_mean(F.floor(slot / 24))).alias("factor"))
+    expected = F.col("total") / F.lit(hours) * F.col("factor")
+    return (
+        grid.join(usual, "slot")
+        .join(counts, ["start_station", "slot"], "left")
+        .select(
+            "start_station",
+            F.timestamp_micros((week + F.pmod(slot - week, F.lit(_WEEK_HOURS))) * 3_600_000_000).alias("hour_start"),
+            ((F.coalesce("past", F.lit(0)) + prior_weeks * expected) / (F.col("times") + prior_weeks)).alias("expected_rentals"),
+            F.coalesce("actual_rentals", F.lit(0)).cast("long").alias("actual_rentals"),
+        )
+    )

@@ -11,11 +11,13 @@ sort-merge joins.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewise.functions.formatting import report_amount
 from tidewise.functions.numbers import python_float, python_int32
+from tidewise.functions.text import java_trim
 from tidewise.operators.rows import keep_computed
 from tidewise.tables import SALES_HEADER
 
@@ -101,6 +103,44 @@ def file_acceptance(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
     )
 
 
+def record_rows(records: DataFrame) -> DataFrame:
+    """The data lines among the CSV ``records`` of sales files, with their fields by position.
+
+    ``file_id`` is the file's name.  A field that a short line lacks is null.
+    """
+    fields = [F.get("fields", F.lit(k)).alias(name) for k, name in enumerate(SALES_HEADER)]
+    return records.where("line_no > 1").select(F.col("file_name").alias("file_id"), "line_no", *fields)
+
+
+def sales_file_outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Whether each sales file was taken in, its number of data lines and the revenue it brought.
+
+    ``files`` has the ``file_name`` of every file, ``records`` their CSV records.
+    ``status`` is 'accepted' or why the file was rejected whole: 'empty',
+    'header' or 'number'.  Only an accepted file has a ``total_montant``.
+    """
+    wanted = F.array(*[F.lit(name) for name in SALES_HEADER])
+    headers = records.where("line_no = 1").select(F.col("file_name").alias("file_id"), (F.col("fields") == wanted).alias("header_ok"))
+    lines = with_amount(parse_lines(record_rows(records))).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("prix").isNull() | F.col("quantite").isNull(), 1)).alias("bad_rows"),
+        F.sum("montant").alias("total"),
+    )
+    status = (
+        F.when(F.col("header_ok").isNull(), "empty")
+        .when(~F.col("header_ok"), "header")
+        .when(F.col("bad_rows") > 0, "number")
+        .otherwise("accepted")
+    )
+    named = files.select(F.col("file_name").alias("file_id"))
+    return named.join(headers, "file_id", "left").join(lines, "file_id", "left").select(
+        F.col("file_id").alias("file_name"),
+        status.alias("status"),
+        F.coalesce("rows", F.lit(0)).cast("long").alias("nb_rows"),
+        F.when(status == "accepted", F.coalesce("total", F.lit(0.0))).alias("total_montant"),
+    )
+
+
 def sales_rejected_files(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
     """Files rejected whole, with the reason and, for 'number', the bad line count."""
     acceptance = file_acceptance(sale_files, sale_rows)
@@ -154,6 +194,41 @@ def sales_with_amount(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
     return with_amount(sales_typed_rows(sale_files, sale_rows))
 
 
+def latest_versions(lines: DataFrame) -> DataFrame:
+    """The last of the lines with the same sale number, in landing order; lines without a number all stay."""
+    numbered = F.coalesce(F.col("id_vente") != "", F.lit(False))
+    last = F.max_by(F.struct(*lines.columns), first_seen()).alias("line")
+    return lines.where(numbered).groupBy("id_vente").agg(last).select("line.*").unionByName(lines.where(~numbered))
+
+
+def name_spellings(lines: DataFrame, column: str) -> DataFrame:
+    """Each name that ``column`` holds (null as '') and the one ``spelling`` that it gets.
+
+    A name is trimmed of control characters and blanks and put into the Unicode
+    form that has one character for a letter with its accent.  Of names that then
+    differ only in case, the one on most lines wins, ties by code point.
+    """
+
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    # Spark has no function for this form, so it is applied to each name once.
+    names = lines.groupBy(F.coalesce(column, F.lit("")).alias("name")).agg(F.count(F.lit(1)).alias("lines"))
+    cleaned = names.withColumn("clean", composed(java_trim(F.col("name"))))
+    counted = cleaned.groupBy("clean").agg(F.sum("lines").alias("lines")).withColumn("same", F.lower("clean"))
+    best = Window.partitionBy("same").orderBy(F.desc("lines"), "clean")
+    spelled = counted.select("clean", F.first("clean").over(best).alias("spelling"))
+    return cleaned.join(spelled, "clean").select("name", "spelling")
+
+
+def with_spelling(lines: DataFrame, column: str) -> DataFrame:
+    """``lines`` with the names in ``column`` replaced by their spelling."""
+    spellings = name_spellings(lines, column).select(F.col("name").alias("_name"), F.col("spelling").alias("_spelling"))
+    joined = lines.join(spellings, F.coalesce(column, F.lit("")) == F.col("_name"))
+    return joined.withColumn(column, F.col("_spelling")).drop("_name", "_spelling")
+
+
 def first_seen() -> Column:
     """Position of a line in landing order: file landing time, file id, line."""
     return F.struct(F.col("landed_at"), F.col("file_id"), F.col("line_no"))

@@ -171,6 +171,29 @@ def click_counts_changelog(
     return read_batches(spark, outputs.changelog).select("batch_id", "key", "count")
 
 
+def click_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits to the site: first and last click, and number of clicks."""
+    return ops.click_sessions(tables.load(spark, tables_dir, tables.CLICK_EVENTS))
+
+
+CLICK_SESSIONS_SQL = """
+WITH clicks AS (
+  SELECT key, event_time, CASE WHEN event_time - lag(event_time) OVER w <= INTERVAL 30 MINUTE
+    THEN 0 ELSE 1 END AS begins
+  FROM click_events WHERE key IS NOT NULL AND value IS NOT NULL
+  WINDOW w AS (PARTITION BY key ORDER BY event_time)),
+visits AS (
+  SELECT *, sum(begins) OVER (PARTITION BY key ORDER BY event_time) AS visit FROM clicks)
+SELECT key, min(event_time) AS first_click, max(event_time) AS last_click, count(*) AS nb_clicks
+FROM visits GROUP BY key, visit
+"""
+
+
+def click_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's clicks in the topic against the count last published for them."""
+    return ops.click_count_audit(click_running_counts(spark, tables_dir), latest_click_count_per_key(spark, tables_dir))
+
+
 # DuckDB statements over the published count topic.  A valid value is an
 # optional sign and decimal digits of any script within the 64-bit range; the
 # Unicode digit mapping is applied the same way as in the job.
@@ -205,3 +228,9 @@ SUMMED_LATEST_CLICK_COUNTS_SQL = (
     "SELECT CAST(coalesce(sum(CAST(count AS DECIMAL(38,0))), 0) AS DECIMAL(38,0)) AS total_clicks "
     f"FROM ({LATEST_CLICK_COUNT_PER_KEY_SQL}) WHERE key IS NOT NULL"
 )
+CLICK_COUNT_AUDIT_SQL = f"""
+SELECT key, clicks, published, CASE WHEN published IS NULL THEN 'unpublished' WHEN clicks IS NULL THEN 'unknown'
+  WHEN published = clicks THEN 'equal' WHEN published < clicks THEN 'behind' ELSE 'ahead' END AS status
+FROM (SELECT key, count AS clicks FROM ({CLICK_RUNNING_COUNTS_SQL}))
+FULL JOIN (SELECT key, count AS published FROM ({LATEST_CLICK_COUNT_PER_KEY_SQL}) WHERE key IS NOT NULL) USING (key)
+"""

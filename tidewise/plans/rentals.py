@@ -245,6 +245,12 @@ def rentals_csv_load(
 
 RENTALS_CSV_LOAD_SQL = "SELECT * FROM bike_rentals"
 
+
+def rental_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last week's rentals per station and hour beside their forecast from the weeks before."""
+    return ops.rental_demand_forecast(load_rentals(spark, tables_dir))
+
+
 #: The questions of the rental study, in the order they are answered.
 STUDY_QUESTIONS = [
     ("long_rentals", ops.long_rentals),

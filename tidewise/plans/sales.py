@@ -3,10 +3,13 @@ header line) and ``sale_rows`` (the data lines of those files)."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise import session, tables
+from tidewise.functions.time import utc_date
 from tidewise.operators import sales as ops
 from tidewise.sources import csv as csv_io
 from tidewise.sources import documents, zones
@@ -132,9 +135,9 @@ def combined_revenue_report(
 
 def landed_lines(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
     """The lines of every landed file: the stored header as line 1, then each data
-    line rebuilt as CSV.  A file without header is empty and has no line."""
+    line rebuilt as CSV.  A file without header is empty: it has one null line."""
+    header = sale_files.select("file_name", F.lit(1).alias("line_no"), F.col("header").alias("line"))
     named = sale_files.where(F.col("header").isNotNull())
-    header = named.select("file_name", F.lit(1).alias("line_no"), F.col("header").alias("line"))
     body = sale_rows.join(named.select("file_id", "file_name"), "file_id").select(
         "file_name", "line_no", zones.csv_line(*tables.SALES_HEADER).alias("line")
     )
@@ -142,12 +145,35 @@ def landed_lines(sale_files: DataFrame, sale_rows: DataFrame) -> DataFrame:
 
 
 def sales_raw_landing(spark: SparkSession, tables_dir: str, zone: str | None = None) -> DataFrame:
-    """Land each sales file in the raw zone (replacing the previous landing) and
-    return the landed lines."""
-    lines = landed_lines(*_inputs(spark, tables_dir))
+    """Land each sales file under its own name in the raw zone (replacing the
+    previous landing) and return the lines as read back from there."""
     target = zone or session.work_dir(spark, "sales-raw")
-    zones.land_files(lines, target)
-    return lines
+    zones.land_files(landed_lines(*_inputs(spark, tables_dir)), target)
+    return zones.read_records(spark, target).select("file_name", "line_no", "line")
+
+
+def take_in_folder(spark: SparkSession, zone: str, clean_zone: str) -> DataFrame:
+    """Run the sales job on a folder of CSV files: write the clean lines of accepted
+    files to ``clean_zone`` and return each file's outcome.
+
+    Files stand or fall whole.  The job fails when the folder is missing or
+    holds no file.
+    """
+    files = zones.zone_file_sizes(spark, zone).select(F.element_at(F.split("path", "/"), -1).alias("file_name"))
+    records = _stage(zones.read_records(spark, zone).drop("line"), session.work_dir(spark, "sales-records"))
+    outcomes = _stage(ops.sales_file_outcomes(files, records), session.work_dir(spark, "sales-outcomes"))
+    accepted = outcomes.where("status = 'accepted'").select(F.col("file_name").alias("file_id"))
+    clean = ops.with_amount(ops.parse_lines(ops.record_rows(records))).join(accepted, "file_id")
+    csv_io.write_csv(clean.select(*ops.CLEAN_COLUMNS), clean_zone)
+    return outcomes
+
+
+def sales_folder_etl(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the sales files below ``output_dir`` and run the sales job on that folder alone:
+    for every file, whether it was taken in and what revenue it brought."""
+    root = output_dir or session.work_dir(spark, "sales-folder")
+    zones.land_files(landed_lines(*_inputs(spark, tables_dir)), f"{root}/raw")
+    return take_in_folder(spark, f"{root}/raw", f"{root}/clean")
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
@@ -198,6 +224,42 @@ def sales_etl(
     return totals.select("ville", "total_montant")
 
 
+def sales_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted sales with one row per sale number and one spelling per city and product."""
+    lines = ops.latest_versions(ops.with_amount(ops.accepted_lines(*_inputs(spark, tables_dir))))
+    kept = _stage(lines, session.work_dir(spark, "sales-register"))
+    return ops.with_spelling(ops.with_spelling(kept, "ville"), "produit").select(
+        "file_id", "line_no", "id_vente", "ville", "produit", "prix", "quantite", "montant"
+    )
+
+
+def load_sales_days(spark: SparkSession, tables_dir: str, days: list[date], table_name: str, location: str) -> None:
+    """Load the revenue per city of the given UTC days of landing into a table, replacing exactly these days."""
+    sale_files, sale_rows = _inputs(spark, tables_dir)
+    landed = utc_date(F.col("landed_at"))
+    files = sale_files.where(landed.isin(days))
+    # Only the lines of these days' files are parsed.
+    lines = ops.accepted_lines(files, sale_rows.join(files.select("file_id"), "file_id", "left_semi"))
+    totals = (
+        ops.with_amount(lines)
+        .groupBy(landed.alias("day"), F.coalesce("ville", F.lit("")).alias("ville"))
+        .agg(F.sum("montant").alias("total_montant"))
+    )
+    documents.load_days(totals, table_name, days, location)
+
+
+def sales_daily_load(spark: SparkSession, tables_dir: str, table_name: str | None = None) -> DataFrame:
+    """Load revenue per city for all days, then the last day once more, as after a late
+    correction; the table's content.  Without ``table_name`` a new table is made."""
+    location = session.work_dir(spark, "revenue-per-day")
+    name = table_name or f"revenue_per_day_{location.rsplit('-', 1)[1]}"
+    files = tables.load(spark, tables_dir, tables.SALE_FILES)
+    days = sorted(row[0] for row in files.select(utc_date(F.col("landed_at"))).distinct().collect())
+    load_sales_days(spark, tables_dir, days, name, location)
+    load_sales_days(spark, tables_dir, days[-1:], name, location)
+    return documents.loaded_days(spark, name, "ville").select("day", "ville", "total_montant")
+
+
 def sales_breakdown(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -296,6 +358,39 @@ SALES_BREAKDOWN_SQL = (
     "FROM accepted GROUP BY 2 UNION ALL "
     "SELECT 'produit', coalesce(produit, ''), sum(montant) FROM accepted GROUP BY 2"
 )
+SALES_FOLDER_ETL_SQL = (
+    _SALES_CTES
+    + "SELECT a.file_name, coalesce(reason, 'accepted') AS status, CASE WHEN a.header IS NULL THEN 0 "
+    "ELSE coalesce(n, 0) END AS nb_rows, CASE WHEN reason IS NULL THEN coalesce(total, 0.0) END AS total_montant "
+    "FROM acceptance a LEFT JOIN (SELECT file_id, count(*) AS n, sum(prix * quantite) AS total FROM parsed "
+    "GROUP BY file_id) USING (file_id)"
+)
+SALES_DAILY_LOAD_SQL = (
+    _SALES_CTES
+    + "SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(ville, '') AS ville, "
+    "sum(montant) AS total_montant FROM accepted GROUP BY 1, 2"
+)
+_CLEAN_NAME = "nfc_normalize(regexp_replace(coalesce({0}, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+\\z', '', 'g'))"
+
+
+def _spelling_sql(column: str) -> str:
+    return (
+        f"SELECT arg_min(name, (-n, name)) AS {column}, lower(name) AS {column}_key FROM "
+        f"(SELECT {column} AS name, count(*) AS n FROM clean GROUP BY 1) GROUP BY 2"
+    )
+
+
+SALES_REGISTER_SQL = (
+    _SALES_CTES
+    + f""", latest AS (
+  SELECT * FROM accepted QUALIFY coalesce(id_vente, '') = '' OR row_number() OVER (
+    PARTITION BY id_vente ORDER BY landed_at DESC, file_id DESC, line_no DESC) = 1),
+clean AS (
+  SELECT * REPLACE ({_CLEAN_NAME.format('ville')} AS ville, {_CLEAN_NAME.format('produit')} AS produit) FROM latest)
+SELECT file_id, line_no, id_vente, v.ville, p.produit, prix, quantite, montant
+FROM clean c JOIN ({_spelling_sql('ville')}) v ON lower(c.ville) = ville_key
+JOIN ({_spelling_sql('produit')}) p ON lower(c.produit) = produit_key"""
+)
 CITY_TOTALS_JSON_SQL = REVENUE_BY_CITY_SQL
 REVENUE_RESULTS_LOAD_SQL = REVENUE_BY_CITY_SQL
 SALES_ETL_SQL = REVENUE_BY_CITY_SQL

@@ -6,6 +6,8 @@ written by one task: the input is already reduced to one row per key.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,3 +87,33 @@ def load_table(df: DataFrame, name: str, location: str | None = None) -> DataFra
         writer = writer.option("path", location)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def load_days(df: DataFrame, name: str, days: list[date], location: str) -> None:
+    """Replace the given ``days`` of the table ``name``, stored by ``day``, with the rows of ``df``.
+
+    Other days stay as they are.  A day without rows keeps one row that is null
+    but for the day, which takes the place of its earlier rows and shows that it
+    was loaded; :func:`loaded_days` leaves these out.  The table is made below
+    ``location`` if it does not exist.
+    """
+    spark = df.sparkSession
+    asked = spark.createDataFrame([(day,) for day in days], "day date")
+    columns = [c for c in df.columns if c != "day"]
+    rows = asked.join(df, "day", "left").select(*columns, "day").repartition("day")
+    if spark.catalog.tableExists(name):
+        # Writing into a table heeds only the session's setting, not one of the writer.
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "dynamic")
+        try:
+            rows.write.insertInto(name, overwrite=True)
+        finally:
+            spark.conf.set(setting, before)
+    else:
+        rows.write.format("parquet").partitionBy("day").option("path", location).saveAsTable(name)
+
+
+def loaded_days(spark: SparkSession, name: str, key: str) -> DataFrame:
+    """The rows of all days loaded by :func:`load_days`; ``key`` is never null in them."""
+    return spark.table(name).where(F.col(key).isNotNull())
