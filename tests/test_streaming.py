@@ -4,13 +4,21 @@ keyed-table merges that survive a replayed batch."""
 from __future__ import annotations
 
 import datetime as dt
+import time
+
+import pytest
 
 from tidewise import tables
 from tidewise.plans import clicks as click_jobs
 from tidewise.plans import sensors as sensor_jobs
+from tidewise.plans import text as text_jobs
+from tidewise.plans import topics as topic_jobs
+from tidewise.plans import weather as weather_jobs
 from tidewise.streaming import runs
-from tidewise.streaming.sinks import KeyedTable
-from tidewise.streaming.topics import Topic
+from tidewise.streaming.sinks import KeyedTable, read_batches
+from tidewise.streaming.topics import Topic, in_batches
+
+from .conftest import assert_same_rows, duckdb_rows, spark_rows
 
 T0 = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -53,7 +61,7 @@ def test_sensor_queries_stop_together(spark, tmp_path):
     (landing / "a.csv").write_text("id,timestamp,capteur,valeur,unite\n1,2026-03-30 09:00:00,T,40.0,C\n")
     outputs = sensor_jobs.SensorOutputs(str(tmp_path / "out"))
     queries = sensor_jobs.start_sensor_monitoring(spark, str(landing), outputs, trigger=None)
-    runs.run_together(spark, queries)
+    runs.run_together(queries)
     assert not any(q.isActive for q in queries)
     assert spark.read.parquet(outputs.alerts).count() == 1
 
@@ -95,3 +103,77 @@ def test_run_concurrently_keeps_order_and_raises_after_all():
     except ValueError:
         pass
     assert sorted(done) == [1, 2]
+
+
+@pytest.mark.parametrize("broken", [False, True])
+def test_the_others_stop_soon_after_one_ends(spark, tmp_path, broken):
+    def fail(batch, batch_id):
+        raise ValueError("made-up failure for the test")
+
+    # The rate source always has new rows, as a busy folder has.
+    rate = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+    busy = rate.writeStream.format("noop").trigger(processingTime="0 seconds").start()
+    short = rate.writeStream.option("checkpointLocation", str(tmp_path / "c"))
+    short = short.foreachBatch(fail).start() if broken else short.format("noop").start()
+    if not broken:
+        short.stop()
+    start = time.monotonic()
+    if broken:
+        with pytest.raises(Exception, match="made-up failure"):
+            runs.run_together([busy, short], finish_seconds=3)
+    else:
+        runs.run_together([busy, short], finish_seconds=3)
+    assert time.monotonic() - start < 30 and not busy.isActive
+
+
+def test_backlog_in_limited_batches_with_a_restart(spark, tmp_path):
+    rows = [(k % 3, k // 3 * 2, T0, None if k % 5 == 0 else "u", None) for k in range(900)]
+    rows += rows[:10] + [(7, 2**63 - 1, T0, "u", "click"), (7, -(2**63), T0, "u", "click")]
+    spark.createDataFrame(rows, tables.TOPIC_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "click_events.parquet"))
+    root = str(tmp_path / "out")
+    source = in_batches(spark, Topic("clicks", path=str(tmp_path / "click_events.parquet")), 100, f"{root}/segments")
+    query = topic_jobs.start_intake(spark, source, root, trigger="0 seconds")
+    while not query.lastProgress or query.lastProgress["batchId"] < 2:
+        time.sleep(0.1)
+    query.stop()
+    done = topic_jobs.taken_in(spark, root).count()
+    assert 0 < done < len(rows)
+    found = topic_jobs.click_backlog_intake(spark, str(tmp_path), 100, root)
+    assert_same_rows(spark_rows(found), duckdb_rows(str(tmp_path), topic_jobs.CLICK_BACKLOG_INTAKE_SQL))
+    sizes = [r["count"] for r in topic_jobs.taken_in(spark, root).groupBy("batch_id").count().collect()]
+    assert max(sizes) <= 100 and sum(sizes) == len(rows)
+
+
+def test_other_jobs_take_limited_batches(spark, tmp_path):
+    _clicks(spark, str(tmp_path / "topic"), ["u1", "u2"] * 40)
+    source = in_batches(spark, Topic("clicks", path=str(tmp_path / "topic")), 32, str(tmp_path / "segments"))
+    outputs = click_jobs.ClickOutputs(str(tmp_path / "out"))
+    runs.run_to_end(click_jobs.start_click_counting(spark, source, outputs, trigger=None))
+    steps = read_batches(spark, outputs.changelog, "key string, count long").groupBy("batch_id").agg({"count": "sum"}).collect()
+    assert len(steps) == 3
+    assert sorted(spark_rows(click_jobs.final_counts(spark, outputs))) == [("u1", 40), ("u2", 40)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_topic_jobs_match_duckdb(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    for job, sql in [(topic_jobs.click_backlog_intake, topic_jobs.CLICK_BACKLOG_INTAKE_SQL),
+                     (topic_jobs.published_topics, topic_jobs.PUBLISHED_TOPICS_SQL)]:
+        assert_same_rows(spark_rows(job(spark, tables_dir)), duckdb_rows(tables_dir, sql))
+
+
+def test_topics_have_the_given_names(spark, sf0001):
+    found = topic_jobs.published_topics(spark, sf0001, "a", "b", "c", "d")
+    assert {r.topic for r in found.select("topic").distinct().collect()} == {"a", "b", "c", "d"}
+
+
+def test_stream_jobs_on_empty_tables(spark, tmp_path):
+    for name in (tables.TEXT_MESSAGES, tables.WEATHER_MESSAGES, tables.CLICK_EVENTS):
+        spark.createDataFrame([], tables.TOPIC_SCHEMA).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (text_jobs.text_routing, weather_jobs.weather_analysis, click_jobs.click_analysis,
+                topic_jobs.published_topics, topic_jobs.click_backlog_intake):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
+    (tmp_path / "landing").mkdir()
+    outputs = sensor_jobs.SensorOutputs(str(tmp_path / "sensors"))
+    runs.run_together(sensor_jobs.start_sensor_monitoring(spark, str(tmp_path / "landing"), outputs, trigger=None), finish_seconds=None)
+    assert sensor_jobs.final_stats(spark, outputs).count() == sensor_jobs.stats_per_batch(spark, outputs).count() == 0

@@ -3,7 +3,7 @@
     python -m tidewise JOB TABLES_DIR [--output PATH] [--show N]
 
 JOB is the name of a job function in one of the plan modules (rentals,
-sensors, text, weather, clicks, sales), for example ``busiest_station`` or
+sensors, text, weather, clicks, sales, topics), for example ``busiest_station`` or
 ``sales_etl``.  The job's result is written as Parquet to ``--output`` when
 given, and its first rows are printed with ``--show``.
 """
@@ -16,9 +16,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tidewise import session
-from tidewise.plans import clicks, rentals, sales, sensors, text, weather
+from tidewise.plans import clicks, rentals, sales, sensors, text, topics, weather
 
-PLAN_MODULES = (rentals, sensors, text, weather, clicks, sales)
+PLAN_MODULES = (rentals, sensors, text, weather, clicks, sales, topics)
 
 
 def find_job(name: str):

@@ -86,14 +86,18 @@ def summed_latest_click_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.summed_latest_click_counts(ops.click_count_parse(_messages(spark, tables_dir)))
 
 
+_COUNT = "key string, count long"
+
+
 class ClickOutputs:
-    """Folders of one click-counting deployment."""
+    """Outputs of one click-counting deployment: folders, and the topic of published
+    counts (a folder too, unless one is given)."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, published: Topic | None = None):
         self.root = root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
         self.changelog = f"{self.root}/changelog"
-        self.published = Topic("click-counts", path=f"{self.root}/click-counts")
+        self.published = published or Topic("click-counts", path=f"{self.root}/click-counts")
         self.display = f"{self.root}/total-clicks"
 
 
@@ -145,7 +149,7 @@ def display_total(spark: SparkSession, outputs: ClickOutputs) -> DataFrame:
 
 def final_counts(spark: SparkSession, outputs: ClickOutputs) -> DataFrame:
     """The current count of every user: its newest changelog row."""
-    return latest_per_key(read_batches(spark, outputs.changelog), ["key"], ["count"])
+    return latest_per_key(read_batches(spark, outputs.changelog, _COUNT), ["key"], ["count"])
 
 
 def click_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -168,7 +172,7 @@ def click_counts_changelog(
     outputs = ClickOutputs(output_dir or session.work_dir(spark, "click-changelog"))
     source = Topic("clicks", path=tables.table_path(tables_dir, tables.CLICK_EVENTS))
     runs.run_to_end(start_click_counting(spark, source, outputs, trigger=None))
-    return read_batches(spark, outputs.changelog).select("batch_id", "key", "count")
+    return read_batches(spark, outputs.changelog, _COUNT).select("batch_id", "key", "count")
 
 
 def click_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewise import session, tables
 from tidewise.operators import text as ops
 from tidewise.streaming import runs
-from tidewise.streaming.topics import Topic, read_topic
+from tidewise.streaming.sinks import read_written, write_batch
+from tidewise.streaming.topics import Topic, read_topic, write_records
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,11 +67,37 @@ def text_routing(spark: SparkSession, tables_dir: str, output_dir: str | None =
     root = output_dir or session.work_dir(spark, "text-routing")
     source = Topic("text-input", path=tables.table_path(tables_dir, tables.TEXT_MESSAGES))
     runs.run_to_end(start_text_routing(spark, source, f"{root}/topics", f"{root}/checkpoint", trigger=None))
-    return spark.read.parquet(f"{root}/topics").select(
-        "topic_partition", "topic_offset", "key", "value", "route"
+    return read_written(
+        spark, f"{root}/topics", "topic_partition int, topic_offset long, key string, value string, route string"
     )
 
 
+def start_text_publishing(
+    spark: SparkSession,
+    source: Topic,
+    clean: Topic,
+    dead_letter: Topic,
+    root: str,
+    trigger: str | None = runs.CONTINUOUS_TRIGGER,
+):
+    """Start the routing stream with two topics as its outputs, at a broker or as files.
+
+    Each batch is cleaned once, kept below ``root`` and published from there.
+    """
+
+    def per_batch(routed: DataFrame, batch_id: int) -> None:
+        written = write_batch(routed.select("key", "value", "route"), f"{root}/routed", batch_id)
+        for route, topic in (("clean", clean), ("dead_letter", dead_letter)):
+            write_records(written.where(F.col("route") == route).drop("route"), topic, batch_id)
+
+    writer = (
+        ops.text_routing(read_topic(spark, source))
+        .writeStream.option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(per_batch)
+    )
+    return runs.with_trigger(writer, trigger).start()
+
+
 # DuckDB statements of the same results.  DuckDB upper-cases with single code
 # point mappings, so the multi-letter mappings found in messages (sharp s and
 # the Latin ligatures) are applied first.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import SparkSession
@@ -33,21 +34,40 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> Str
     return query
 
 
-def run_together(spark: SparkSession, queries: list[StreamingQuery], timeout_seconds: int | None = None) -> None:
+#: Seconds that the other queries have to finish their work once one has ended.
+FINISH_SECONDS = 60.0
+
+
+def run_together(
+    queries: list[StreamingQuery], timeout_seconds: float | None = None, finish_seconds: float | None = FINISH_SECONDS
+) -> None:
     """Wait until any of ``queries`` ends, then stop the others: outputs fed by
     one source start together and stop together.  Other queries of the session
-    change nothing.  After a normal end the others first finish what is there;
-    after a failure they stop at once, and the failure is raised."""
-    end = None if timeout_seconds is None else time.monotonic() + timeout_seconds
-    try:
-        while all(query.isActive for query in queries) and (end is None or time.monotonic() < end):
-            time.sleep(0.2)
+    change nothing.
+
+    After a normal end the others have ``finish_seconds`` to catch up, and stop
+    earlier if they have nothing to do; None, for queries that end by themselves,
+    waits for all of them.  After a failure all stop at once, and it is raised.
+    ``timeout_seconds`` bounds the time until the first one ends.
+    """
+
+    def running() -> list[StreamingQuery]:
         for query in queries:
             error = query.exception()
             if error is not None:
                 raise error
-            if query.isActive:
-                query.processAllAvailable()
+        return [query for query in queries if query.isActive]
+
+    def busy(query: StreamingQuery) -> bool:
+        return query.status["isTriggerActive"] or query.status["isDataAvailable"]
+
+    try:
+        end = math.inf if timeout_seconds is None else time.monotonic() + timeout_seconds
+        while len(running()) == len(queries) and time.monotonic() < end:
+            time.sleep(0.2)
+        end = math.inf if finish_seconds is None else time.monotonic() + finish_seconds
+        while time.monotonic() < end and any(finish_seconds is None or busy(query) for query in running()):
+            time.sleep(0.2)
     finally:
         for query in queries:
             query.stop()
