@@ -18,9 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidewise.llm.storage import load, quoted
-from tidewise.llm.words import text_bytes
+from tidewise.llm.words import slices, text_bytes
 
 ORDER = 3
 #: Text learned from for each language, in bytes (on average over draws).
@@ -156,11 +157,10 @@ def predicted(docs: DataFrame, model: ContextTrees, keep: list[str] | None = Non
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score", "bits_per_byte")]
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = shared.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, whole.column(whole.num_columns - 2))):
             raw, bounds = text_bytes(batch.column(batch.num_columns - 2))
             known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False).astype(bool)
             if trees.languages:
@@ -177,9 +177,14 @@ def predicted(docs: DataFrame, model: ContextTrees, keep: list[str] | None = Non
             added = [pa.array(names, pa.string()), pa.array(score), pa.array(density, mask=np.isnan(density))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *added], names=[*kept, "lang_pred", "score", "bits_per_byte"])
 
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.select(*map(quoted, kept)).schema)
-    source = docs.select(*map(quoted, kept), F.lower("text").alias("_text"), lettered.alias("_lettered"))
-    return source.mapInArrow(scored, f"{fields}, lang_pred string, score double, bits_per_byte double")
+    source = docs.select(*map(quoted, kept), F.lower("text").alias("_text"), lettered().alias("_lettered"))
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("bits_per_byte", DoubleType())]
+    return source.mapInArrow(scored, StructType([*docs.select(*map(quoted, kept)).schema, *added]))
+
+
+def lettered() -> Column:
+    """Whether the text has a letter."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
 def in_known_languages(docs: DataFrame, most_bits: float = 8.0) -> DataFrame:
@@ -187,9 +192,14 @@ def in_known_languages(docs: DataFrame, most_bits: float = 8.0) -> DataFrame:
 
     Texts without letters go, and those that the best language codes in more
     than ``most_bits`` bits a byte, which is no better than knowing none.
+    Where no document names its language, none is unknown: all texts with letters
+    stay.
     """
+    model = learned(docs)
+    if not model.languages:
+        return docs.where(lettered())
     rows = docs.select(F.struct(*[quoted(c) for c in docs.columns]).alias("row"), "text")
-    found = predicted(rows, learned(docs), keep=["row"])
+    found = predicted(rows, model, keep=["row"])
     known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") <= most_bits))
     return known.select("row.*")
 
