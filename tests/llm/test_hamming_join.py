@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.test_ngram_join import groups_of_all_pairs, ngrams, texts
-from tidewise.llm import hamming_join, ngram_join
+from tidewise.llm import graph, hamming_join, ngram_join
 
 
 @pytest.mark.parametrize(("size", "percent", "rows_a_tile"), [(5, 85, 1024), (5, 80, 4)])
@@ -29,8 +29,8 @@ def test_close_signatures_share_a_key_and_stay_together():
             pair[1, draw.choice(hamming_join.LENGTH, differing, replace=False)] ^= 1
             keys = hamming_join.chunk_keys(pair, differing)
             assert np.any(keys[0] == keys[1])
-            assert len(hamming_join.close_rows(pair, differing)[0]) == 1
-            assert differing == 0 or len(hamming_join.close_rows(pair, differing - 1)[0]) == 0
+            assert len(graph.close_rows(pair, differing)[0]) == 1
+            assert differing == 0 or len(graph.close_rows(pair, differing - 1)[0]) == 0
 
 
 def test_similar_sets_have_close_signatures():

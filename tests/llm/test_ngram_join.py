@@ -80,10 +80,13 @@ def test_linked_sets_share_a_part(percent):
         one, other = np.sort(union[cut:]), np.sort(np.concatenate([union[:cut], union[differing:]]))
         if not len(one) or not len(other) or np.array_equal(one, other):
             continue
-        keys, ends = bands.keys(np.concatenate([one, other]).view(np.uint64), np.array([0, len(one), len(one) + len(other)]))
-        common = set(keys[: ends[1]].tolist()) & set(keys[ends[1] :].tolist())
+        pair = np.concatenate([one, other]).view(np.uint64), np.array([0, len(one), len(one) + len(other)])
+        keys, owners = bands.keys(*pair)
+        common = set(keys[owners == 0].tolist()) & set(keys[owners == 1].tolist())
         if 100 * (len(union) - differing) >= percent * len(union):
             assert common
+            first, second = ({s["band"]: np.frombuffer(s["bytes"], np.uint8) for s in of} for of in bands.sketches(*pair))
+            assert any((first[band] != second[band]).sum() <= bands.differing[band] for band in first.keys() & second.keys())
             shared += 1
         apart += not common
     assert shared > 100 and apart > 100

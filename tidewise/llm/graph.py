@@ -1,7 +1,8 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components of a graph given as a table of links, or as rows that are close."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )
+
+
+def close_rows(found: np.ndarray, differing: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that join up all rows that differ in at most so many columns."""
+    one, other, left = [], [], np.arange(len(found))
+    reached: list[int] = []
+    while len(left):
+        if not reached:
+            reached, left = [int(left[0])], left[1:]
+        row = reached.pop()
+        near = (found[left] != found[row]).sum(1) <= differing
+        one.append(left[near])
+        other.append(np.full(int(near.sum()), row))
+        reached += left[near].tolist()
+        left = left[~near]
+    empty = np.zeros(0, np.int64)
+    return np.concatenate([empty, *one]), np.concatenate([empty, *other])

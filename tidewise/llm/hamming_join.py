@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise.llm import ngram_join
-from tidewise.llm.graph import connected_components
+from tidewise.llm.graph import close_rows, connected_components
 from tidewise.llm.storage import load, stored
 from tidewise.llm.words import mixed, shingle_sets, slices
 
@@ -132,27 +132,10 @@ def close_signatures(sets: DataFrame, percent: int) -> DataFrame:
         return pa.table({"a": ids[a], "b": ids[b]})
 
     members = stored(wide, "signature-blocks").join(one_each, "set_id")
-    links = ngram_join.by_tile(ngram_join.tiled(members, percent)).applyInArrow(near, "a long, b long")
+    links = ngram_join.by_tile(ngram_join.tiled(ngram_join.in_bands(members, percent))).applyInArrow(near, "a long, b long")
     return connected_components(links).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
 
 
-def close_rows(found: np.ndarray, differing: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that join up all signatures that differ in at most so many symbols."""
-    one, other, left = [], [], np.arange(len(found))
-    reached: list[int] = []
-    while len(left):
-        if not reached:
-            reached, left = [int(left[0])], left[1:]
-        row = reached.pop()
-        near = (found[left] != found[row]).sum(1) <= differing
-        one.append(left[near])
-        other.append(np.full(int(near.sum()), row))
-        reached += left[near].tolist()
-        left = left[~near]
-    empty = np.zeros(0, np.int64)
-    return np.concatenate([empty, *one]), np.concatenate([empty, *other])
-
-
 def minhash_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-identical texts that each document is in, by their signatures.
 

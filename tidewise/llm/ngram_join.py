@@ -8,7 +8,9 @@ computed:
 2. Two sets that reach the similarity differ in few n-grams.  Dealt by hash into
    more parts than that, they have a part in common that is equal n-gram for
    n-gram.  Classes that have no equal part fall into different blocks.
-3. Within a block, overlap counts are accumulated over slices of its n-grams and
+3. Dealt into twice as many parts, they differ in no more parts than n-grams.  So
+   one byte a part tells most other sets of a block apart, and splits it up.
+4. Within a block, overlap counts are accumulated over slices of its n-grams and
    pairs below the bound that follows from the two set sizes are dropped.
 
 Blocks are cut into bands of similar set sizes, as sets of very different sizes
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewise.llm.graph import connected_components
+from tidewise.llm.graph import close_rows, connected_components
 from tidewise.llm.storage import load, quoted, stored
 from tidewise.llm.words import mixed, shingle_sets, slices
 
@@ -57,74 +59,107 @@ class SizeBands:
         self.differing = (self.starts[1:] - 1) * (100 - percent) // percent
         self.parts = self.differing + self.differing // 16 + 3
 
+    def of(self, sizes: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, sizes, "right") - 1
+
+    def dealt(self, values: np.ndarray, bounds: np.ndarray, band: np.ndarray, parts: np.ndarray):
+        """Deal each set into the ``parts`` of a ``band`` (0: leave it out).
+
+        Returns a hash of what is in each part, whether there is anything, and the set and number of each part.
+        """
+        sizes = np.diff(bounds)
+        rows = np.flatnonzero((band > 0) & (self.differing[band] > 0))
+        count = parts[band[rows]]
+        first = np.concatenate([[0], np.cumsum(count)])
+        member = np.repeat(np.arange(len(rows)), sizes[rows])
+        picked = np.arange(len(member)) - np.repeat(np.cumsum(sizes[rows]) - sizes[rows] - bounds[rows], sizes[rows])
+        hashed = mixed(values[picked].astype(np.uint64) + np.uint64(1))
+        place = first[member] + ((hashed >> np.uint64(24)) % count[member].astype(np.uint64)).astype(np.int64)
+        total = np.zeros(first[-1], np.uint64)
+        np.add.at(total, place, hashed)
+        filled = np.zeros(first[-1], bool)
+        filled[place] = True
+        row = np.repeat(np.arange(len(rows)), count)
+        return total, filled, rows[row], np.arange(first[-1]) - first[row]
+
     def keys(self, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the parts of each set, and where each set starts and ends in them.
+        """Hashes of the parts of each set, and which set each is of.
 
         Linked sets that are not equal have a hash in common.  A set with too few
         filled parts to be sure of that gets one more, which all such sets of its
         band share.
         """
-        sizes = np.diff(bounds)
-        own = np.searchsorted(self.starts, sizes, "right") - 1
+        own = self.of(np.diff(bounds))
         found, owners = [], []
         for band in (own, own - 1):
-            rows = np.flatnonzero((band > 0) & (self.differing[band] > 0))
-            band = band[rows]
-            parts = self.parts[band]
-            first = np.concatenate([[0], np.cumsum(parts)])
-            member = np.repeat(np.arange(len(rows)), sizes[rows])
-            picked = np.arange(len(member)) - np.repeat(np.cumsum(sizes[rows]) - sizes[rows] - bounds[rows], sizes[rows])
-            hashed = mixed(values[picked].astype(np.uint64) + np.uint64(1))
-            place = first[member] + ((hashed >> np.uint64(24)) % parts[member].astype(np.uint64)).astype(np.int64)
-            total = np.zeros(first[-1], np.uint64)
-            np.add.at(total, place, hashed)
-            filled = np.zeros(first[-1], bool)
-            filled[place] = True
-            row = np.repeat(np.arange(len(rows)), parts)
-            names = ((band[row] << 44) + np.arange(first[-1]) - first[row]).astype(np.uint64)
+            total, filled, row, number = self.dealt(values, bounds, band, self.parts)
+            names = ((band[row] << 44) + number).astype(np.uint64)
             found.append(mixed(total + mixed(names))[filled])
-            owners.append(rows[row[filled]])
-            few = np.flatnonzero(np.bincount(row[filled], minlength=len(rows)) <= self.differing[band])
+            owners.append(row[filled])
+            several = np.bincount(row[filled], minlength=len(own))
+            few = np.flatnonzero((several > 0) & (several <= self.differing[band]))
             found.append(mixed(band[few].astype(np.uint64)))
-            owners.append(rows[few])
-        owner = np.concatenate(owners)
-        order = np.argsort(owner, kind="stable")
-        return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1))
+            owners.append(few)
+        return np.concatenate(found), np.concatenate(owners)
+
+    def sketches(self, values: np.ndarray, bounds: np.ndarray) -> list[list[dict]]:
+        """For each set and band that it may have links in: one byte for each of twice as many parts as may differ.
+
+        Linked sets differ in no more bytes of a band than in n-grams.
+        """
+        own = self.of(np.diff(bounds))
+        found: list[list[dict]] = [[] for _ in own]
+        for band in (own, own - 1):
+            total, _, row, _ = self.dealt(values, bounds, band, 2 * self.differing)
+            digits = (mixed(total) >> np.uint64(56)).astype(np.uint8)
+            ends = np.searchsorted(row, np.arange(len(own) + 1))
+            for k in np.flatnonzero(np.diff(ends)).tolist():
+                found[k].append({"band": int(band[k]), "bytes": digits[ends[k] : ends[k + 1]].tobytes()})
+        return found
 
 
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: ``text_key`` (a hash of the text), ``n_shingles``, ``set_id`` (one of the
-    whole set; null if empty) and ``parts``, of which any linked set must share one.
+    whole set; null if empty) and the ``sketches`` of the set.
 
-    Of the copies that a task reads, most have no ``parts``, so that very many
-    copies of a text do not become as many rows of each part.
+    Of the copies that a task reads, most have no sketches.
     """
     bands = SizeBands(percent)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = SeenSets()
-        for batch in batches:
-            for part in slices(batch, batch.column(1)):
-                values, bounds = shingle_sets(part.column(1), words)
-                ids = set_ids(values, bounds)
-                values, own_bounds = selected(values, bounds, seen.new(ids))
-                keys, ends = bands.keys(values, own_bounds)
-                yield pa.record_batch(
-                    [
-                        part.column(0),
-                        part.column(2),
-                        pa.array(np.diff(bounds)),
-                        ids,
-                        pa.ListArray.from_arrays(ends.astype(np.int32), keys.view(np.int64)),
-                    ],
-                    ["doc_id", "text_key", "n_shingles", "set_id", "parts"],
-                )
+        kind = pa.list_(pa.struct({"band": pa.int64(), "bytes": pa.binary()}))
+        for part in (part for batch in batches for part in slices(batch, batch.column(1))):
+            values, bounds = shingle_sets(part.column(1), words)
+            ids = set_ids(values, bounds)
+            sketches = pa.array(bands.sketches(*selected(values, bounds, seen.new(ids))), kind)
+            columns = [part.column(0), part.column(2), pa.array(np.diff(bounds)), ids, sketches]
+            yield pa.record_batch(columns, ["doc_id", "text_key", "n_shingles", "set_id", "sketches"])
 
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(
-        described, "doc_id long, text_key long, n_shingles long, set_id long, parts array<long>"
+        described, "doc_id long, text_key long, n_shingles long, set_id long, sketches array<struct<band: long, bytes: binary>>"
     )
 
 
+def part_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``set_id`` and ``key`` for every part of the documents' sets, of which linked sets share one.
+
+    Most of the copies that a task reads are passed over, so that very many
+    copies of a text do not become as many rows of each key.
+    """
+    bands = SizeBands(percent)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = SeenSets()
+        for part in (part for batch in batches for part in slices(batch, batch.column(0))):
+            values, bounds = shingle_sets(part.column(0), words)
+            ids = set_ids(values, bounds)
+            keys, owners = bands.keys(*selected(values, bounds, seen.new(ids)))
+            yield pa.record_batch([ids.take(pa.array(owners)), pa.array(keys.view(np.int64))], ["set_id", "key"])
+
+    return docs.select("text").mapInArrow(dealt, "set_id long, key long")
+
+
 class SeenSets:
     """The sets that a task has met, forgotten when there are many."""
 
@@ -175,8 +210,8 @@ def candidate_blocks(keys: DataFrame) -> DataFrame:
     return connected_components(tied).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
 
 
-def tiled(members: DataFrame, percent: int) -> DataFrame:
-    """``members`` (``set_id``, ``block``, ``n_shingles`` and small others) once for each tile that needs them.
+def in_bands(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` once for each ``band`` of sizes in which they may have links.
 
     A set is in the size band of its own size and in those down to the smallest
     size that it can be linked with.
@@ -186,14 +221,18 @@ def tiled(members: DataFrame, percent: int) -> DataFrame:
         return F.floor(F.log(size) / math.log(BAND_WIDTH))
 
     count = F.col("n_shingles")
-    banded = members.withColumn("band", F.explode(F.sequence(band(count * percent / 100), band(count))))
+    return members.withColumn("band", F.explode(F.sequence(band(count * percent / 100), band(count))))
+
+
+def tiled(banded: DataFrame) -> DataFrame:
+    """``banded`` (``set_id``, ``block``, ``band``, ``n_shingles`` and small others) once for each tile that needs them."""
     ranges = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_ROWS, F.sum("n_shingles") / TILE_NGRAMS))
     sizes = banded.groupBy("block", "band").agg(ranges.alias("ranges"))
     return (
         banded.join(sizes, ["block", "band"])
         .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("ranges")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ranges") - 1)))
-        .select(F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "band", *members.columns)
+        .select(F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), *banded.columns)
     )
 
 
@@ -205,6 +244,23 @@ def by_tile(rows: DataFrame):
     return rows.repartition(partitions, *tile).groupBy(*tile)
 
 
+def likely_blocks(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Smaller blocks, from the sketches alone: sets that differ in too many parts are not linked."""
+    bands = SizeBands(percent)
+    one_each = sets.where("size(sketches) > 0").groupBy("set_id").agg(F.first(F.struct("n_shingles", "sketches")).alias("of"))
+    members = blocks.join(one_each, "set_id").select("set_id", "block", "of.n_shingles", F.inline("of.sketches"))
+
+    def near(tile: pa.Table) -> pa.Table:
+        ids = tile["set_id"].to_numpy()
+        differing = int(bands.differing[tile["band"][0].as_py()])
+        digits = np.frombuffer(b"".join(tile["bytes"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        a, b = close_rows(digits, differing)
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    links = by_tile(tiled(members)).applyInArrow(near, "a long, b long")
+    return connected_components(links).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
+
+
 def linked_sets(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join up all classes of a tile that are linked in it.
 
@@ -224,7 +280,7 @@ def linked_sets(members: DataFrame, docs: DataFrame, words: int, percent: int) -
         return pa.table({"a": ids[a], "b": ids[b]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return by_tile(tiled(members, percent).join(texts, "doc_id").drop("doc_id")).applyInArrow(product, "a long, b long")
+    return by_tile(tiled(in_bands(members, percent)).join(texts, "doc_id").drop("doc_id")).applyInArrow(product, "a long, b long")
 
 
 def linked_rows(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -290,8 +346,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, percent: int = 85) ->
     a ``doc_id`` but not the text are compared each by its own text.
     """
     sets = stored(document_sets(docs, words, percent), "ngram-sets")
-    blocks = candidate_blocks(sets.select("set_id", F.explode("parts").alias("key")))
-    return groups_within(stored(blocks, "ngram-blocks"), sets, docs, words, percent)
+    blocks = stored(candidate_blocks(part_keys(docs, words, percent)), "ngram-candidates")
+    blocks = stored(likely_blocks(blocks, sets, percent), "ngram-blocks")
+    return groups_within(blocks, sets, docs, words, percent)
 
 
 def groups_within(blocks: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
