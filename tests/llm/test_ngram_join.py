@@ -92,9 +92,11 @@ def test_linked_sets_share_a_part(percent):
     assert shared > 100 and apart > 100
 
 
-def test_small_tiles_give_the_same_groups(spark, monkeypatch):
+@pytest.mark.parametrize("few", [1, 8])
+def test_small_tiles_give_the_same_groups(spark, monkeypatch, few):
     monkeypatch.setattr(ngram_join, "TILE_ROWS", 4)
     monkeypatch.setattr(ngram_join, "TILE_NGRAMS", 100)
+    monkeypatch.setattr(ngram_join, "FEW_SETS", few)
     found = near_duplicate_groups(spark.createDataFrame(texts(), "doc_id long, text string"), 4, 85).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == groups_of_all_pairs(texts(), 4, 85)
 

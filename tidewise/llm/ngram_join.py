@@ -34,6 +34,8 @@ from tidewise.llm.words import mixed, shingle_sets, slices
 
 #: Sets in one range of a tile, and their n-grams, on average.
 TILE_ROWS, TILE_NGRAMS = 1024, 1 << 21
+#: Sets that share a part of their n-grams and are compared two by two.
+FEW_SETS = 20
 #: The largest set of a size band has about this many times the n-grams of the smallest.
 BAND_WIDTH = 1.4
 #: N-grams in one slice of a tile's product.
@@ -57,7 +59,7 @@ class SizeBands:
             starts.append(max(starts[-1], (starts[-1] - 1) * 100 // percent) + 1)
         self.starts = np.array(starts)
         self.differing = (self.starts[1:] - 1) * (100 - percent) // percent
-        self.parts = self.differing + self.differing // 16 + 3
+        self.parts = self.differing + self.differing // 8 + 3
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, sizes, "right") - 1
@@ -210,6 +212,43 @@ def candidate_blocks(keys: DataFrame) -> DataFrame:
     return connected_components(tied).select(F.col("node").alias("set_id"), F.col("root").alias("block"))
 
 
+def close_pairs(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join up all classes that may be linked, most others being told apart.
+
+    The sets that share a key are few as a rule; then each two of them are
+    compared by their sketches.  Where more than :data:`FEW_SETS` share one, all are
+    tied to the first, and :func:`likely_blocks` tells them apart.
+    """
+    bands = SizeBands(percent)
+    with_key = Window.partitionBy("key").orderBy("set_id")
+    once_each = keys.withColumn("before", F.lag("set_id").over(with_key)).where("before is null or before <> set_id")
+    shared = once_each.select("key", "set_id", F.count(F.lit(1)).over(Window.partitionBy("key")).alias("sharing"))
+    shared = stored(shared.where("sharing > 1"), "ngram-keys")
+    several = shared.where(F.col("sharing") > FEW_SETS)
+    tied = several.groupBy("key").agg(F.min("set_id").alias("b")).join(several, "key").select(F.col("set_id").alias("a"), "b")
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = []
+            for first, second in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                other = {sketch["band"]: sketch["bytes"] for sketch in second}
+                both = [(s["band"], s["bytes"], other[s["band"]]) for s in first if s["band"] in other]
+                close.append(any(np.count_nonzero(np.frombuffer(x, np.uint8) != np.frombuffer(y, np.uint8)) <= bands.differing[band] for band, x, y in both))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    few = shared.where(F.col("sharing") <= FEW_SETS)
+    pairs = few.select("key", F.col("set_id").alias("a")).join(few.select("key", F.col("set_id").alias("b")), "key").where("a > b")
+    one_each = sets.where("size(sketches) > 0").groupBy("set_id").agg(F.first("sketches").alias("sketches"))
+    compared = (
+        pairs.select("a", "b")
+        .distinct()
+        .join(one_each.toDF("a", "first"), "a")
+        .join(one_each.toDF("b", "second"), "b")
+        .select("a", "b", "first", "second")
+    )
+    return compared.mapInArrow(near, "a long, b long").union(tied)
+
+
 def in_bands(members: DataFrame, percent: int) -> DataFrame:
     """``members`` once for each ``band`` of sizes in which they may have links.
 
@@ -346,7 +385,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, percent: int = 85) ->
     a ``doc_id`` but not the text are compared each by its own text.
     """
     sets = stored(document_sets(docs, words, percent), "ngram-sets")
-    blocks = stored(candidate_blocks(part_keys(docs, words, percent)), "ngram-candidates")
+    blocks = connected_components(close_pairs(part_keys(docs, words, percent), sets, percent))
+    blocks = stored(blocks.select(F.col("node").alias("set_id"), F.col("root").alias("block")), "ngram-candidates")
     blocks = stored(likely_blocks(blocks, sets, percent), "ngram-blocks")
     return groups_within(blocks, sets, docs, words, percent)
 
