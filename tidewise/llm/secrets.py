@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from math import erfc
 
@@ -47,6 +48,8 @@ ALPHABETS = (
     _DIGITS, _DIGITS + "abcdef", _DIGITS + "ABCDEF", _UPPER + "234567", _DIGITS + _LOWER,
     _DIGITS + _UPPER + _LOWER, _DIGITS + _UPPER + _LOWER + "+/=", _DIGITS + _UPPER + _LOWER + "+/=_-",
 )
+#: Random characters that are meant to be public: embedded files and checksums of packages.
+PUBLIC = re.compile(r"(?:;base64,|\bsha(?:1|256|384|512)-)[A-Za-z0-9+/]+={0,2}")
 #: Chance of a random string to fail the battery.
 REJECTION = 0.01
 #: Share of false ones among the strings reported.
@@ -141,6 +144,25 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def merged(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def touches(covered: tuple[list[int], list[int]], start: int, end: int) -> bool:
+    """Whether a span shares a character with one of the stretches."""
+    before = bisect_left(covered[0], end)
+    return before > 0 and covered[1][before - 1] > start
+
+
 def tested_parts(string: str) -> list[tuple[int, int]]:
     """Start and end of a string and of all its parts that are long enough to be tested."""
     spans = {(0, len(string))} | {m.span() for part in PARTS for m in part.finditer(string)}
@@ -167,7 +189,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     ``doc_id``, the counts ``n_assign``, ``n_access`` and ``n_hex``, ``base_sha256`` (a checksum of
     the spans found by shape) and ``spans``, all of them as ``kind:start:end`` joined
     by commas, by start and kind, in characters.  Random strings that touch a
-    span found by shape are not reported again.
+    span found by shape are not reported again, nor are those of :data:`PUBLIC`.
     """
     shares = character_shares(docs)
     span = "struct<start:long,kind:long,end:long>"
@@ -179,11 +201,11 @@ def secret_spans(docs: DataFrame) -> DataFrame:
                 text = text.as_py() or ""
                 spans = known_secrets(text)
                 base.append(spans)
+                covered = merged([(start, end) for start, _, end in spans] + [m.span() for m in PUBLIC.finditer(text)])
                 for m in CANDIDATE.finditer(text):
-                    near = [(start, end) for start, _, end in spans if start < m.end() and m.start() < end]
                     for first, last in tested_parts(m[0]):
                         place = (row, m.start() + first, m.start() + last)
-                        if not any(start < place[2] and place[1] < end for start, end in near):
+                        if not touches(covered, *place[1:]):
                             strings.append(m[0][first:last].encode())
                             places.append(place)
             tested: list[list[dict]] = [[] for _ in base]
