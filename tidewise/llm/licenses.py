@@ -1,14 +1,17 @@
 """Licence scan with a positional index of rare words.
 
-Each licence notice is known by its words and their places.  The rarest word of
-its key phrase, measured over all texts, is looked up in a text; where it stands,
-the notice would have to begin so many words earlier, and the other words of the
-notice are compared at their relative places.  A notice counts as found when enough of
+Each licence notice is known by its words and their places.  The index maps the
+rarest words of each notice's key phrase, measured over all texts, to the notice and
+their places in it.  Every such word that stands in a text says where the notice
+would begin; where all rare words of a notice name the same beginning, its other
+words are compared at their places.  A notice counts as found when enough of
 its words agree and its key phrase stands in full.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,19 +36,43 @@ NOTICES = [
     ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation version 2 of the license", "gnu general public license as published by the free software foundation version 2"),
     ("gpl-3", "gnu general public license version 3", "gnu general public license version 3"),
     ("gpl-2", "gnu general public license version 2", "gnu general public license version 2"),
-    ("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
-    ("agpl-3", "under the terms of the gnu affero general public license", "gnu affero general public license"),
+    ("lgpl", "gnu lesser general public license", "gnu lesser general public license"),
+    ("agpl-3", "gnu affero general public license", "gnu affero general public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl-2", "mozilla public license version 2 0", "mozilla public license version 2"),
+    ("mpl-2", "mozilla public license v 2 0", "mozilla public license v 2"),
+    ("mpl-2", "mozilla public license 2 0", "mozilla public license 2"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "distribute this software for any purpose with or without fee"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
+    ("cc-by-sa", "cc by sa", "cc by sa"),
+    ("cc-by", "cc by 4 0", "cc by 4 0"),
 ]
 
+#: Words of standard licence identifiers, which follow "SPDX-License-Identifier:", and their labels.
+IDENTIFIERS = {
+    "mit": "mit",
+    "apache 2 0": "apache-2",
+    "gpl 3 0": "gpl-3",
+    "gpl 2 0": "gpl-2",
+    "lgpl 3 0": "lgpl",
+    "lgpl 2 1": "lgpl",
+    "lgpl 2 0": "lgpl",
+    "agpl 3 0": "agpl-3",
+    "bsd 3 clause": "bsd",
+    "bsd 2 clause": "bsd",
+    "mpl 2 0": "mpl-2",
+    "isc": "isc",
+    "unlicense": "unlicense",
+}
+
 #: Share of a notice's words that must stand at their places.
 AGREEMENT = 0.7
+#: Words of a key phrase that are looked up.
+RARE_WORDS = 2
 
 #: Words, once A-Z are lower-cased, are runs of 0-9, a-z and all other characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -65,20 +92,27 @@ def texts_with(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return dict.fromkeys(words, 0) | {row["word"]: row["count"] for row in found.collect()}
 
 
-def rarest(notice: list[str], key: list[str], texts: dict[str, int]) -> tuple[str, int]:
-    """The rarest word of a notice's key phrase, which must stand anyway, and its place in the notice."""
-    word = min(key, key=lambda w: (texts[w], w))
-    return word, place_in(notice, key) + key.index(word)
+def place_in(notice: list[str], phrase: list[str]) -> int:
+    return next(k for k in range(len(notice)) if notice[k : k + len(phrase)] == phrase)
+
 
+def rare_places(notice: list[str], key: list[str], texts: dict[str, int]) -> list[int]:
+    """Places in a notice of the rarest words of its key phrase, the rarest first."""
+    first = place_in(notice, key)
+    places = sorted(range(first, first + len(key)), key=lambda k: (texts[notice[k]], notice[k], k))
+    return (places * RARE_WORDS)[:RARE_WORDS]  # a short phrase gives a word twice
 
-def agreement(words: Column, start: Column, notice: list[str]) -> Column:
-    """Share of the notice's words that stand at their places if it begins at ``start``."""
-    same = [F.coalesce((F.get(words, start + k) == word).cast("int"), F.lit(0)) for k, word in enumerate(notice)]
-    return sum(same[1:], same[0]) / F.lit(float(len(notice)))
 
+def postings(notices: list[list[str]], places: list[int], longest: int) -> Column:
+    """A map from each word at ``places`` to where its notices would begin if it stood first in a text.
 
-def place_in(notice: list[str], phrase: list[str]) -> int:
-    return next(k for k in range(len(notice)) if notice[k : k + len(phrase)] == phrase)
+    A beginning is one number: that of the notice in the upper 32 bits, and the
+    place plus ``longest`` in the lower ones, as a text can hold a notice without its first words.
+    """
+    found: dict[str, list[int]] = {}
+    for k, (notice, place) in enumerate(zip(notices, places)):
+        found.setdefault(notice[place], []).append((k << 32) + longest - place)
+    return F.create_map(*chain.from_iterable((F.lit(w), F.array(*(F.lit(x).cast("long") for x in own))) for w, own in found.items()))
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
@@ -91,13 +125,17 @@ def license_notices(docs: DataFrame) -> DataFrame:
     :data:`NOTICES`; sorted, joined by commas, empty if none) and ``score``, the best
     agreement among the notices and phrases found (0 if none).
     """
-    phrases = [(label, text.split(), text.split()) for text, label in PHRASES.items()]
-    notices = [(label, text.split(), key.split()) for label, text, key in NOTICES]
-    texts = texts_with(docs, sorted({w for _, notice, _ in phrases + notices for w in notice}))
-    index = [(label, notice, key, rarest(notice, key, texts)) for label, notice, key in phrases + notices]
-    anchors = sorted({word for *_, (word, _) in index})
+    index = [(label, text, text, 1.0) for text, label in PHRASES.items()]
+    index += [(label, text, key, AGREEMENT) for label, text, key in NOTICES]
+    index += [(label, *[f"spdx license identifier {name}"] * 2, 1.0) for name, label in IDENTIFIERS.items()]
+    notices, keys = [text.split() for _, text, _, _ in index], [key.split() for _, _, key, _ in index]
+    texts = texts_with(docs, sorted({w for key in keys for w in key}))
+    places = [rare_places(notice, key, texts) for notice, key in zip(notices, keys)]
+    longest = max(map(len, notices))
+    rarest = sorted({notice[own[0]] for notice, own in zip(notices, places)})
+    looked_up = sorted({notice[k] for notice, own in zip(notices, places) for k in own})
     edge = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
-    named = F.col("text").rlike(f"(?i)(?<!{edge})(?:{'|'.join(anchors)})(?!{edge})")
+    named = F.col("text").rlike(f"(?i)(?<!{edge})(?:{'|'.join(rarest)})(?!{edge})")
 
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
@@ -106,44 +144,58 @@ def license_notices(docs: DataFrame) -> DataFrame:
         F.when(named, words_of(text)).alias("words"),
     )
     # Each step is a column of its own, so that the next one does not compute it again.
-    standing = F.filter(F.transform("words", lambda w, k: F.struct(k.alias("at"), w.alias("word"))), lambda x: x["word"].isin(anchors))
+    standing = F.filter(F.transform("words", lambda w, k: F.struct(k.alias("at"), w.alias("word"))), lambda x: x["word"].isin(looked_up))
     rows = once(rows, "standing", standing)
 
-    def begins(word: str, place: int) -> Column:
-        """Where a notice would begin for each ``word`` in the text, its ``place``-th one."""
-        return F.transform(F.filter("standing", lambda x: x["word"] == word), lambda x: x["at"] - place)
-
-    def starts(notice: list[str], key: list[str], own: tuple[str, int], least: float) -> Column:
-        """Where the notice begins, with its agreement there."""
-        rated = F.transform(
-            begins(*own),
-            lambda s: F.struct(
-                s.alias("at"),
-                agreement(F.col("words"), s, notice).alias("score"),
-                agreement(F.col("words"), s + place_in(notice, key), key).alias("key"),
-            ),
+    def beginnings(rank: int) -> Column:
+        """All beginnings that the words of one rank name."""
+        posted = postings(notices, [own[rank] for own in places], longest)
+        named = F.filter(F.transform("standing", lambda x: F.struct(x["at"].alias("at"), F.try_element_at(posted, x["word"]).alias("own"))), lambda x: x["own"].isNotNull())
+        return F.flatten(F.transform(named, lambda x: F.transform(x["own"], lambda begin: begin + x["at"])))
+
+    agreed = beginnings(0)
+    for rank in range(1, RARE_WORDS):
+        agreed = F.array_intersect(agreed, beginnings(rank))
+    rows = once(rows, "agreed", agreed)
+
+    known = F.array(*(
+        F.struct(
+            F.lit(label).alias("label"), F.lit(k < len(PHRASES)).alias("base"), F.lit(least).alias("least"),
+            F.array(*map(F.lit, notice)).alias("words"), F.lit(place_in(notice, key) + 1).alias("key"), F.lit(len(key)).alias("key_words"),
+        )
+        for k, ((label, _, _, least), notice, key) in enumerate(zip(index, notices, keys))
+    ))
+
+    def compared(begin: Column) -> Column:
+        """A notice and, for each of its words, whether it stands at its place."""
+        at = (begin.bitwiseAND(F.lit(2**32 - 1)) - longest).cast("int")
+        notice = F.get(known, F.shiftright(begin, 32).cast("int"))
+        same = F.transform(notice["words"], lambda word, k: F.get("words", at + k).eqNullSafe(word))
+        return F.struct(at.alias("at"), notice.alias("notice"), same.alias("same"))
+
+    def rated(x: Column) -> Column:
+        notice = x["notice"]
+        return F.struct(
+            x["at"].alias("at"), notice["label"].alias("label"), notice["base"].alias("base"), notice["least"].alias("least"),
+            (F.size(F.filter(x["same"], lambda s: s)) / F.size(x["same"])).alias("score"),
+            F.forall(F.slice(x["same"], notice["key"], notice["key_words"]), lambda s: s).alias("key"),
         )
-        return F.filter(rated, lambda x: (x["at"] > -len(notice)) & (x["score"] >= least) & (x["key"] == 1))
 
-    found = [starts(notice, key, own, 1.0 if k < len(phrases) else AGREEMENT) for k, (_, notice, key, own) in enumerate(index)]
-    labels = [label for label, *_ in index]
-    rows = once(rows, "found", F.when(F.size("standing") > 0, F.array(*found)))
+    rows = once(rows, "found", F.filter(F.transform(F.transform("agreed", compared), rated), lambda x: x["key"] & (x["score"] >= x["least"])))
 
-    def joined(count: int) -> Column:
-        named = [F.when(F.size(F.get("found", F.lit(k))) > 0, F.lit(labels[k])) for k in range(count)]
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))), ",")
+    def joined(found: Column) -> Column:
+        return F.coalesce(F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x["label"]))), ","), F.lit(""))
 
-    base = F.flatten(F.slice("found", 1, len(phrases)))
-    every = F.coalesce(F.array_max(F.transform(F.flatten("found"), lambda x: x["score"])), F.lit(0.0))
+    base = F.filter("found", lambda x: x["base"])
     return rows.select(
         "doc_id",
         "n_words",
         F.when(F.col("found").isNull(), 0).otherwise(F.size(base)).cast("long").alias("n_base"),
         F.array_min(F.transform(base, lambda x: x["at"])).cast("long").alias("first_word"),
         F.array_max(F.transform(base, lambda x: x["at"])).cast("long").alias("last_word"),
-        joined(len(phrases)).alias("base_labels"),
-        joined(len(index)).alias("labels"),
-        every.alias("score"),
+        joined(base).alias("base_labels"),
+        joined(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["score"])), F.lit(0.0)).alias("score"),
     )
 
 
