@@ -4,6 +4,10 @@ Each tree halves the vectors again and again by random hyperplanes until a leaf
 is reached.  A query walks all trees at once: one priority queue holds the
 branches not taken, the most promising first, until enough leaves are visited.
 All vectors of those leaves are then scored exactly.
+
+Trees grow deeper with the table, so that leaves stay small.  How many leaves are enough
+depends on the vectors: few where they form clusters, many where they do not.  It
+is measured with some queries, whose nearest vectors are found by comparing them with all.
 """
 
 from __future__ import annotations
@@ -20,11 +24,14 @@ from pyspark.sql import functions as F
 from tidewise.llm.storage import load, stored
 
 TREES = 4
-#: Hyperplanes from the root of a tree to a leaf.
-DEPTH = 6
-#: Leaves that a query visits, of all TREES * 2**DEPTH.  A quarter found 95 % of
-#: the nearest 20 among vectors without any clusters, the hardest case.
-LEAVES = 64
+#: Vectors in a leaf, about, as long as the trees can grow.
+LEAF_ROWS = 512
+#: Hyperplanes from the root of a tree to a leaf at most; each leaf then has about 20 vectors of the sample.
+MOST_DEPTH = 10
+#: Share of the nearest vectors that a search must find.
+RECALL = 0.95
+#: Queries that this is measured with.
+MEASURED_QUERIES = 128
 #: Vectors that the trees are fitted on at most.
 SAMPLE_ROWS = 20_000
 #: Vectors, and queries, that one task scores against each other at a time.
@@ -35,6 +42,7 @@ TILE_ROWS = 4096
 class Forest:
     """Hyperplanes of every tree, numbered as in a binary heap from 1; ``norm`` is the largest vector length."""
 
+    depth: int
     planes: np.ndarray
     cuts: np.ndarray
     norm: float
@@ -45,9 +53,9 @@ class Forest:
         found = np.ones((len(vectors), len(self.planes)), np.int64)
         for tree, (planes, cuts) in enumerate(zip(self.planes, self.cuts)):
             side = vectors @ planes.T > cuts
-            for _ in range(DEPTH):
+            for _ in range(self.depth):
                 found[:, tree] = 2 * found[:, tree] + side[np.arange(len(vectors)), found[:, tree]]
-        return found - 2**DEPTH + 2**DEPTH * np.arange(len(self.planes))
+        return found - 2**self.depth + 2**self.depth * np.arange(len(self.planes))
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         """One more component gives all vectors the same length, so that the nearest has the largest product."""
@@ -71,25 +79,33 @@ class Forest:
         reached = 0  # every vector is in one leaf of each tree
         while queue and (len(leaves) < count or reached < least):
             doubt, tree, node = heapq.heappop(queue)
-            while node < 2**DEPTH:
+            while node < 2**self.depth:
                 margin = margins[tree][node]
                 taken = 2 * node + (margin > 0)
                 heapq.heappush(queue, (max(doubt, abs(margin)), tree, taken ^ 1))
                 node = taken
-            leaf = node - 2**DEPTH + 2**DEPTH * tree
+            leaf = node - 2**self.depth + 2**self.depth * tree
             if sizes[leaf]:
                 leaves.append(leaf)
                 reached += sizes[leaf]
         return leaves
 
+    def enough(self, queries: np.ndarray, row: np.ndarray, nearest: np.ndarray, sizes: list[int]) -> int:
+        """The least number of leaves that finds a share of :data:`RECALL` of the ``nearest`` vectors of each ``row`` of queries."""
+        place = np.full((len(queries), len(sizes)), len(sizes))
+        for k, leaves in enumerate(self.visited(queries, len(sizes), sizes, 0)):
+            place[k, leaves] = range(len(leaves))
+        first = np.sort(place[row[:, None], self.leaves(nearest)].min(1))
+        return int(first[int(np.ceil(RECALL * len(first))) - 1]) + 1
+
 
-def planted(sample: np.ndarray, norm: float) -> Forest:
+def planted(sample: np.ndarray, norm: float, depth: int) -> Forest:
     """Grow the trees: a hyperplane lies between two random vectors of its node, at the median."""
-    forest = Forest(np.zeros((TREES, 2**DEPTH, sample.shape[1] + 1)), np.zeros((TREES, 2**DEPTH)), norm)
+    forest = Forest(depth, np.zeros((TREES, 2**depth, sample.shape[1] + 1)), np.zeros((TREES, 2**depth)), norm)
     lifted, draw = forest.lifted(sample), np.random.default_rng(11)
     for tree in range(TREES):
         node = np.ones(len(lifted), np.int64)
-        for k in range(1, 2**DEPTH):
+        for k in range(1, 2**depth):
             own = np.flatnonzero(node == k)
             if len(own) > 1:
                 a, b = lifted[draw.choice(own, 2, replace=False)]
@@ -129,13 +145,32 @@ def best(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, count: int)
     return row[rank < count], ids[place[rank < count]], exact[rank < count]
 
 
-def nearest(vectors: DataFrame, is_query: Column, count: int = 20, leaves: int = LEAVES) -> DataFrame:
+def compared_with_all(vectors: DataFrame, queries: pa.Table, count: int) -> pa.Table:
+    """The nearest vectors of a few queries: the row of the ``query``, and the ``embedding``."""
+    own, asked = queries["same_as"].to_numpy(), matrix(queries["embedding"]) if queries.num_rows else None
+    kind = vectors.schema["embedding"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows and asked is not None:
+                row, place, score = best(np.arange(batch.num_rows), matrix(batch.column(1)), asked, count + 1)
+                other = batch.column(0).to_numpy()[place] != own[row]
+                row, place, score = row[other], place[other], score[other]
+                yield pa.record_batch([pa.array(row), pa.array(score), *batch.take(pa.array(place)).columns], ["query", "score", "id", "embedding"])
+
+    first = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    found = vectors.mapInArrow(compare, f"query long, score double, id long, embedding {kind}")
+    return found.withColumn("place", F.row_number().over(first)).where(F.col("place") <= count).select("query", "embedding").toArrow()
+
+
+def nearest(vectors: DataFrame, is_query: Column, count: int = 20, leaves: int | None = None) -> DataFrame:
     """The nearest vectors found for each query: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     ``vectors`` has a unique long ``vec_id`` and a list ``embedding``; queries are
     the rows for which ``is_query`` holds, and every row but the query itself may
     be found.  Equal scores rank by ``vec_id``.  Vectors that are null, zero, not
-    finite or not of the usual number of components take no part.
+    finite or not of the usual number of components take no part.  A query visits
+    ``leaves`` leaves of the forest; by default as many as :data:`RECALL` needs.
 
     Equal vectors always score alike, so of each only the ``count`` + 1 smallest
     numbers can be in any result; the others are set aside before the search,
@@ -149,9 +184,10 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, leaves: int =
         return spark.createDataFrame([], schema)
     vectors = vectors.where(F.size("embedding") == lengths[0]["n"])
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    norm = vectors.agg(F.sqrt(F.max(squares))).first()[0]
+    norm, rows = vectors.agg(F.sqrt(F.max(squares)), F.count(F.lit(1))).first()
+    depth = min(MOST_DEPTH, max(1, int(np.ceil(np.log2(rows / LEAF_ROWS)))))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    forest = spark.sparkContext.broadcast(planted(matrix(sample["embedding"]), norm))
+    forest = spark.sparkContext.broadcast(planted(matrix(sample["embedding"]), norm, depth))
 
     equal = Window.partitionBy("embedding").orderBy("vec_id")
     searched = vectors.withColumn("k", F.row_number().over(equal)).where(F.col("k") <= count + 1)
@@ -183,9 +219,14 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, leaves: int =
 
     columns = f"leaf long, id long, embedding {kind}"
     members = stored(searched.select("vec_id", "embedding").mapInArrow(index, columns), "leaf-members")
-    sizes = [0] * (TREES * 2**DEPTH)
+    sizes = [0] * (TREES * 2**depth)
     for row in members.groupBy("leaf").count().collect():
         sizes[row["leaf"]] = row["count"]
+    if leaves is None:
+        some = distinct.orderBy(F.xxhash64("same_as"), "same_as").limit(MEASURED_QUERIES).select("same_as", "embedding").toArrow()
+        # Each vector is in one leaf of the first tree.
+        exact = compared_with_all(members.where(F.col("leaf") < 2**depth).select("id", "embedding"), some, count)
+        leaves = forest.value.enough(matrix(some["embedding"]), exact["query"].to_numpy(), matrix(exact["embedding"]), sizes) if exact.num_rows else 1
     visits = stored(distinct.select("same_as", "embedding").mapInArrow(search, columns), "leaf-visits")
 
     def tiles(df: DataFrame, name: str) -> DataFrame:
