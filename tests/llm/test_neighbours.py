@@ -19,7 +19,6 @@ def vectors(clusters: int | None, count: int = 6000, size: int = 24) -> np.ndarr
 
 @pytest.mark.parametrize(("clusters", "most_scored"), [(None, 1.0), (100, 0.25)])
 def test_recall_with_the_default_setting(spark, monkeypatch, clusters, most_scored):
-    monkeypatch.setattr(neighbours, "LEAF_ROWS", 100)
     monkeypatch.setattr(neighbours, "TILE_ROWS", 64)
     work = []
 

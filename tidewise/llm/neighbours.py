@@ -5,9 +5,10 @@ is reached.  A query walks all trees at once: one priority queue holds the
 branches not taken, the most promising first, until enough leaves are visited.
 All vectors of those leaves are then scored exactly.
 
-Trees grow deeper with the table, so that leaves stay small.  How many leaves are enough
-depends on the vectors: few where they form clusters, many where they do not.  It
-is measured with some queries, whose nearest vectors are found by comparing them with all.
+How many leaves are enough depends on the vectors: few where they form clusters, many
+where they do not.  It is measured with some queries, whose nearest vectors are found by
+comparing them with all.  Trees have the same depth at every size: each leaf that a
+query visits gives it some candidates, whose number would else grow with the table.
 """
 
 from __future__ import annotations
@@ -24,10 +25,8 @@ from pyspark.sql import functions as F
 from tidewise.llm.storage import load, stored
 
 TREES = 4
-#: Vectors in a leaf, about, as long as the trees can grow.
-LEAF_ROWS = 512
-#: Hyperplanes from the root of a tree to a leaf at most; each leaf then has about 20 vectors of the sample.
-MOST_DEPTH = 10
+#: Hyperplanes from the root of a tree to a leaf.
+DEPTH = 6
 #: Share of the nearest vectors that a search must find.
 RECALL = 0.95
 #: Queries that this is measured with.
@@ -42,7 +41,6 @@ TILE_ROWS = 4096
 class Forest:
     """Hyperplanes of every tree, numbered as in a binary heap from 1; ``norm`` is the largest vector length."""
 
-    depth: int
     planes: np.ndarray
     cuts: np.ndarray
     norm: float
@@ -53,9 +51,9 @@ class Forest:
         found = np.ones((len(vectors), len(self.planes)), np.int64)
         for tree, (planes, cuts) in enumerate(zip(self.planes, self.cuts)):
             side = vectors @ planes.T > cuts
-            for _ in range(self.depth):
+            for _ in range(DEPTH):
                 found[:, tree] = 2 * found[:, tree] + side[np.arange(len(vectors)), found[:, tree]]
-        return found - 2**self.depth + 2**self.depth * np.arange(len(self.planes))
+        return found - 2**DEPTH + 2**DEPTH * np.arange(len(self.planes))
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         """One more component gives all vectors the same length, so that the nearest has the largest product."""
@@ -79,12 +77,12 @@ class Forest:
         reached = 0  # every vector is in one leaf of each tree
         while queue and (len(leaves) < count or reached < least):
             doubt, tree, node = heapq.heappop(queue)
-            while node < 2**self.depth:
+            while node < 2**DEPTH:
                 margin = margins[tree][node]
                 taken = 2 * node + (margin > 0)
                 heapq.heappush(queue, (max(doubt, abs(margin)), tree, taken ^ 1))
                 node = taken
-            leaf = node - 2**self.depth + 2**self.depth * tree
+            leaf = node - 2**DEPTH + 2**DEPTH * tree
             if sizes[leaf]:
                 leaves.append(leaf)
                 reached += sizes[leaf]
@@ -99,13 +97,13 @@ class Forest:
         return int(first[int(np.ceil(RECALL * len(first))) - 1]) + 1
 
 
-def planted(sample: np.ndarray, norm: float, depth: int) -> Forest:
+def planted(sample: np.ndarray, norm: float) -> Forest:
     """Grow the trees: a hyperplane lies between two random vectors of its node, at the median."""
-    forest = Forest(depth, np.zeros((TREES, 2**depth, sample.shape[1] + 1)), np.zeros((TREES, 2**depth)), norm)
+    forest = Forest(np.zeros((TREES, 2**DEPTH, sample.shape[1] + 1)), np.zeros((TREES, 2**DEPTH)), norm)
     lifted, draw = forest.lifted(sample), np.random.default_rng(11)
     for tree in range(TREES):
         node = np.ones(len(lifted), np.int64)
-        for k in range(1, 2**depth):
+        for k in range(1, 2**DEPTH):
             own = np.flatnonzero(node == k)
             if len(own) > 1:
                 a, b = lifted[draw.choice(own, 2, replace=False)]
@@ -184,10 +182,9 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, leaves: int |
         return spark.createDataFrame([], schema)
     vectors = vectors.where(F.size("embedding") == lengths[0]["n"])
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    norm, rows = vectors.agg(F.sqrt(F.max(squares)), F.count(F.lit(1))).first()
-    depth = min(MOST_DEPTH, max(1, int(np.ceil(np.log2(rows / LEAF_ROWS)))))
+    norm = vectors.agg(F.sqrt(F.max(squares))).first()[0]
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    forest = spark.sparkContext.broadcast(planted(matrix(sample["embedding"]), norm, depth))
+    forest = spark.sparkContext.broadcast(planted(matrix(sample["embedding"]), norm))
 
     equal = Window.partitionBy("embedding").orderBy("vec_id")
     searched = vectors.withColumn("k", F.row_number().over(equal)).where(F.col("k") <= count + 1)
@@ -219,13 +216,13 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, leaves: int |
 
     columns = f"leaf long, id long, embedding {kind}"
     members = stored(searched.select("vec_id", "embedding").mapInArrow(index, columns), "leaf-members")
-    sizes = [0] * (TREES * 2**depth)
+    sizes = [0] * (TREES * 2**DEPTH)
     for row in members.groupBy("leaf").count().collect():
         sizes[row["leaf"]] = row["count"]
     if leaves is None:
         some = distinct.orderBy(F.xxhash64("same_as"), "same_as").limit(MEASURED_QUERIES).select("same_as", "embedding").toArrow()
         # Each vector is in one leaf of the first tree.
-        exact = compared_with_all(members.where(F.col("leaf") < 2**depth).select("id", "embedding"), some, count)
+        exact = compared_with_all(members.where(F.col("leaf") < 2**DEPTH).select("id", "embedding"), some, count)
         leaves = forest.value.enough(matrix(some["embedding"]), exact["query"].to_numpy(), matrix(exact["embedding"]), sizes) if exact.num_rows else 1
     visits = stored(distinct.select("same_as", "embedding").mapInArrow(search, columns), "leaf-visits")
 
