@@ -101,6 +101,18 @@ def test_small_tiles_give_the_same_groups(spark, monkeypatch, few):
     assert {r["doc_id"]: r["component_id"] for r in found} == groups_of_all_pairs(texts(), 4, 85)
 
 
+def test_texts_with_a_common_passage_are_not_chained_up(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FEW_SETS", 4)
+    draw = random.Random(5)  # texts made up for the test
+    passage = " ".join(f"common{k}" for k in range(40))
+    rows = [(i, " ".join(f"w{draw.randrange(10**9)}" for _ in range(200)) + " " + passage) for i in range(200)]
+    docs = spark.createDataFrame([*rows, (200, rows[7][1] + " more")], "doc_id long, text string")
+    sets = ngram_join.document_sets(docs, 5, 80)
+    found = ngram_join.close_pairs(ngram_join.part_keys(docs, 5, 80), sets, 80).distinct().collect()
+    ids = {r["set_id"] for r in sets.where("doc_id in (7, 200)").collect()}
+    assert [{r["a"], r["b"]} for r in found] == [ids]
+
+
 def test_a_batch_of_long_texts_is_read_in_slices():
     column = pa.array(["word " * 3000, None, "one two three four five"] * 200)
     batch = pa.record_batch([column], ["text"])

@@ -36,6 +36,8 @@ from tidewise.llm.words import mixed, shingle_sets, slices
 TILE_ROWS, TILE_NGRAMS = 1024, 1 << 21
 #: Sets that share a part of their n-grams and are compared two by two.
 FEW_SETS = 20
+#: The bits of a key that are written out: keys that are equal by chance cost a comparison, long ones cost disk.
+KEY_BITS = np.uint64((1 << 48) - 1)
 #: The largest set of a size band has about this many times the n-grams of the smallest.
 BAND_WIDTH = 1.4
 #: N-grams in one slice of a tile's product.
@@ -91,18 +93,28 @@ class SizeBands:
         filled parts to be sure of that gets one more, which all such sets of its
         band share.
         """
+        return self.spared_keys(values, bounds)[:2]
+
+    def spared_keys(self, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The :meth:`keys`, which set each is of, and how many keys of its band that set can do without.
+
+        Two linked sets have more filled parts in common than either can spare.
+        So both keep the least shared one of these, if each leaves out only its
+        most shared keys.  The last bit of a key tells the two bands of a set apart.
+        """
         own = self.of(np.diff(bounds))
-        found, owners = [], []
+        found, owners, spare = [], [], []
         for band in (own, own - 1):
             total, filled, row, number = self.dealt(values, bounds, band, self.parts)
             names = ((band[row] << 44) + number).astype(np.uint64)
-            found.append(mixed(total + mixed(names))[filled])
-            owners.append(row[filled])
             several = np.bincount(row[filled], minlength=len(own))
             few = np.flatnonzero((several > 0) & (several <= self.differing[band]))
-            found.append(mixed(band[few].astype(np.uint64)))
-            owners.append(few)
-        return np.concatenate(found), np.concatenate(owners)
+            of = np.concatenate([row[filled], few])
+            keys = np.concatenate([mixed(total + mixed(names))[filled], mixed(band[few].astype(np.uint64))])
+            found.append(keys & ~np.uint64(1) | (band[of] & 1).astype(np.uint64))
+            owners.append(of)
+            spare.append(np.maximum(several - self.differing[band] - 1, 0)[of])
+        return np.concatenate(found), np.concatenate(owners), np.concatenate(spare)
 
     def sketches(self, values: np.ndarray, bounds: np.ndarray) -> list[list[dict]]:
         """For each set and band that it may have links in: one byte for each of twice as many parts as may differ.
@@ -144,7 +156,8 @@ def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def part_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``set_id`` and ``key`` for every part of the documents' sets, of which linked sets share one.
+    """``set_id`` and ``key`` for every part of the documents' sets, of which linked sets share one,
+    and how many keys of the same band the set can ``spare``.
 
     Most of the copies that a task reads are passed over, so that very many
     copies of a text do not become as many rows of each key.
@@ -156,10 +169,11 @@ def part_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for part in (part for batch in batches for part in slices(batch, batch.column(0))):
             values, bounds = shingle_sets(part.column(0), words)
             ids = set_ids(values, bounds)
-            keys, owners = bands.keys(*selected(values, bounds, seen.new(ids)))
-            yield pa.record_batch([ids.take(pa.array(owners)), pa.array(keys.view(np.int64))], ["set_id", "key"])
+            keys, owners, spare = bands.spared_keys(*selected(values, bounds, seen.new(ids)))
+            columns = [pa.array(spare), ids.take(pa.array(owners)), pa.array((keys & KEY_BITS).view(np.int64))]
+            yield pa.record_batch(columns, ["spare", "set_id", "key"])
 
-    return docs.select("text").mapInArrow(dealt, "set_id long, key long")
+    return docs.select("text").mapInArrow(dealt, "spare long, set_id long, key long")
 
 
 class SeenSets:
@@ -216,15 +230,21 @@ def close_pairs(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join up all classes that may be linked, most others being told apart.
 
     The sets that share a key are few as a rule; then each two of them are
-    compared by their sketches.  Where more than :data:`FEW_SETS` share one, all are
-    tied to the first, and :func:`likely_blocks` tells them apart.
+    compared by their sketches.  Of the keys that more than :data:`FEW_SETS` share, each
+    set leaves out the most shared ones, as many as it can spare: common phrases
+    would otherwise chain up more and more texts as a table grows.  Where as many
+    still share one, all are tied to the first, and :func:`likely_blocks` tells
+    them apart.
     """
     bands = SizeBands(percent)
     with_key = Window.partitionBy("key").orderBy("set_id")
     once_each = keys.withColumn("before", F.lag("set_id").over(with_key)).where("before is null or before <> set_id")
-    shared = once_each.select("key", "set_id", F.count(F.lit(1)).over(Window.partitionBy("key")).alias("sharing"))
-    shared = stored(shared.where("sharing > 1"), "ngram-keys")
-    several = shared.where(F.col("sharing") > FEW_SETS)
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    shared = stored(once_each.select("spare", "set_id", "key", sharing.alias("sharing")).where("sharing > 1"), "ngram-keys")
+    most_shared = Window.partitionBy("set_id", F.col("key").bitwiseAND(1)).orderBy(F.desc("sharing"), "key")
+    common = shared.where(F.col("sharing") > FEW_SETS).withColumn("place", F.row_number().over(most_shared))
+    needed = stored(common.where("place > spare").select("set_id", "key", sharing.alias("sharing")), "ngram-common-keys")
+    several = needed.where(F.col("sharing") > FEW_SETS)
     tied = several.groupBy("key").agg(F.min("set_id").alias("b")).join(several, "key").select(F.col("set_id").alias("a"), "b")
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +256,7 @@ def close_pairs(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 close.append(any(np.count_nonzero(np.frombuffer(x, np.uint8) != np.frombuffer(y, np.uint8)) <= bands.differing[band] for band, x, y in both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    few = shared.where(F.col("sharing") <= FEW_SETS)
+    few = shared.select("set_id", "key", "sharing").union(needed).where(F.col("sharing") <= FEW_SETS)
     pairs = few.select("key", F.col("set_id").alias("a")).join(few.select("key", F.col("set_id").alias("b")), "key").where("a > b")
     one_each = sets.where("size(sketches) > 0").groupBy("set_id").agg(F.first("sketches").alias("sketches"))
     compared = (
