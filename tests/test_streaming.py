@@ -66,6 +66,20 @@ def test_sensor_queries_stop_together(spark, tmp_path):
     assert spark.read.parquet(outputs.alerts).count() == 1
 
 
+def test_small_batches_keep_little_state(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    outputs = sensor_jobs.SensorOutputs(str(tmp_path / "out"))
+    for name, sensor in (("a", "T"), ("b", "H")):  # the second run goes on from the checkpoint
+        (landing / f"{name}.csv").write_text(f"id,timestamp,capteur,valeur,unite\n1,2026-03-30 09:00:00,{sensor},40.0,C\n")
+        runs.run_together(sensor_jobs.start_sensor_monitoring(spark, str(landing), outputs, trigger=None), finish_seconds=None)
+    state = tmp_path / "out" / "checkpoints" / "stats" / "state" / "0"
+    assert len([p for p in state.iterdir() if p.name.isdigit()]) == sensor_jobs.STATE_PARTITIONS
+    assert sorted(r["capteur"] for r in sensor_jobs.final_stats(spark, outputs).collect()) == ["H", "T"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_keyed_table_replayed_batch_is_unchanged(spark, tmp_path):
     table = KeyedTable(str(tmp_path / "t"), ["k"])
     schema = "k string, v long"
