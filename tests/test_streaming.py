@@ -15,7 +15,7 @@ from tidewise.plans import text as text_jobs
 from tidewise.plans import topics as topic_jobs
 from tidewise.plans import weather as weather_jobs
 from tidewise.streaming import runs
-from tidewise.streaming.sinks import KeyedTable, read_batches
+from tidewise.streaming.sinks import KeyedTable, read_batches, write_batch
 from tidewise.streaming.topics import Topic, in_batches
 
 from .conftest import assert_same_rows, duckdb_rows, spark_rows
@@ -80,6 +80,15 @@ def test_small_batches_keep_little_state(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_batches_are_told_apart_by_their_folders(spark, tmp_path):
+    for batch_id, key in ((0, "a"), (12, "b")):
+        folder = write_batch(spark.createDataFrame([(key,)], "key string"), str(tmp_path / "out"), batch_id)
+        assert spark.read.parquet(folder).columns == ["key"]  # no constant in the rows
+    found = read_batches(spark, str(tmp_path / "out"), "key string")
+    assert found.dtypes == [("key", "string"), ("batch_id", "bigint")]
+    assert sorted(map(tuple, found.collect())) == [("a", 0), ("b", 12)]
+
+
 def test_keyed_table_replayed_batch_is_unchanged(spark, tmp_path):
     table = KeyedTable(str(tmp_path / "t"), ["k"])
     schema = "k string, v long"

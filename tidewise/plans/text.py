@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewise import session, tables
 from tidewise.operators import text as ops
 from tidewise.streaming import runs
-from tidewise.streaming.sinks import read_written, write_batch
+from tidewise.streaming.sinks import read_written, write_and_read_batch
 from tidewise.streaming.topics import Topic, read_topic, write_records
 
 
@@ -86,7 +86,7 @@ def start_text_publishing(
     """
 
     def per_batch(routed: DataFrame, batch_id: int) -> None:
-        written = write_batch(routed.select("key", "value", "route"), f"{root}/routed", batch_id)
+        written = write_and_read_batch(routed.select("key", "value", "route"), f"{root}/routed", batch_id)
         for route, topic in (("clean", clean), ("dead_letter", dead_letter)):
             write_records(written.where(F.col("route") == route).drop("route"), topic, batch_id)
 
