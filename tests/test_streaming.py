@@ -80,6 +80,22 @@ def test_small_batches_keep_little_state(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_a_batch_of_many_files_needs_no_task_for_each(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    files = 40 + spark.sparkContext.defaultParallelism
+    for k in range(files):
+        (landing / f"{k}.csv").write_text(f"id,timestamp,capteur,valeur,unite\n{k},2026-03-30 09:00:00,T,40.0,C\n")
+    outputs = sensor_jobs.SensorOutputs(str(tmp_path / "out"))
+    queries = sensor_jobs.start_sensor_monitoring(spark, str(landing), outputs, trigger=None, max_files_per_trigger=files)
+    runs.run_together(queries, finish_seconds=None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for query in queries for job in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= spark.sparkContext.defaultParallelism
+    assert [r.nombre_mesures for r in sensor_jobs.final_stats(spark, outputs).collect()] == [files]
+
+
 def test_batches_are_told_apart_by_their_folders(spark, tmp_path):
     for batch_id, key in ((0, "a"), (12, "b")):
         folder = write_batch(spark.createDataFrame([(key,)], "key string"), str(tmp_path / "out"), batch_id)
