@@ -96,11 +96,20 @@ def test_a_batch_of_many_files_needs_no_task_for_each(spark, tmp_path):
     assert [r.nombre_mesures for r in sensor_jobs.final_stats(spark, outputs).collect()] == [files]
 
 
+def test_local_checkpoints_have_one_set_of_checksums(spark, tmp_path):
+    _clicks(spark, str(tmp_path / "topic" / "a"), ["u1", "u2"])
+    outputs = click_jobs.ClickOutputs(str(tmp_path / "out"))
+    runs.run_to_end(click_jobs.start_click_counting(spark, Topic("clicks", path=str(tmp_path / "topic" / "*")), outputs, trigger=None))
+    names = [p.name for p in (tmp_path / "out" / "checkpoint" / "state").rglob("*delta*")]
+    assert any(name.endswith(".delta") for name in names)
+    assert not [name for name in names if name.endswith(".crc") and not name.startswith(".")]
+
+
 def test_batches_are_told_apart_by_their_folders(spark, tmp_path):
     for batch_id, key in ((0, "a"), (12, "b")):
         folder = write_batch(spark.createDataFrame([(key,)], "key string"), str(tmp_path / "out"), batch_id)
-        assert spark.read.parquet(folder).columns == ["key"]  # no constant in the rows
-    found = read_batches(spark, str(tmp_path / "out"), "key string")
+        assert spark.read.parquet(folder).columns == ["key", "batch_id"]
+    found = read_batches(spark, str(tmp_path / "out"), "key string").select("key", "batch_id")
     assert found.dtypes == [("key", "string"), ("batch_id", "bigint")]
     assert sorted(map(tuple, found.collect())) == [("a", 0), ("b", 12)]
 
