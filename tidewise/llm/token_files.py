@@ -31,6 +31,8 @@ BATCH_SEQUENCES = 128
 END_TOKEN = 1
 #: Encoded words that a Python worker remembers.
 REMEMBERED_WORDS = 800_000
+#: Marks that are a piece of their own, one or several, where a word ends with them.
+CLOSING_MARKS = ".,;:!?$%&*#"
 
 
 class Encoder:
@@ -47,6 +49,13 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {"": b""}
         self.firm: dict[str, bool] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        #: By token, whether it ends a run of letters; None if the tokenizer does not mark that.
+        self.ends: np.ndarray | None = None
+        if suffix:
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -59,13 +68,13 @@ class Encoder:
     def tokens(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
         known = self.known
-        missing = [w for w in dict.fromkeys(words) if w not in known]
+        missing = set(words).difference(known)
         if missing:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-                missing = list(dict.fromkeys(words))
+                missing = set(words)
             self.learn(missing)
-        return np.frombuffer(b"".join([known[w] for w in words]), self.dtype)
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), self.dtype)
 
     def stays_firm(self, character: str) -> bool:
         """Whether a character still ends in a letter or digit once normalised, not in a mark that joins what follows."""
@@ -75,17 +84,43 @@ class Encoder:
             self.firm[character] = normal[-1:].isalnum()
         return self.firm[character]
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words; a full stop or comma after a letter or digit that stays one is a piece of its own."""
-        bare = {w: w[:-1] for w in words if len(w) > 1 and w[-1] in ".," and self.stays_firm(w[-2])}
-        new = [w for w in dict.fromkeys([bare.get(w, w) for w in words] + [".", ","]) if w not in self.known]
-        found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, self.dtype)
-        places = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new) + 1))
-        for k, word in enumerate(new):
-            self.known[word] = ids[places[k] : places[k + 1]].tobytes()
-        for word, start in bare.items():
-            self.known[word] = self.known[start] + self.known[word[-1]]
+    def learn(self, words: set[str]) -> None:
+        """Encode new words; closing marks after a letter or digit that stays one are a piece of their own."""
+        new, marked = set(words), []
+        for word in words:
+            start = word.rstrip(CLOSING_MARKS)
+            if start and len(start) < len(word) and self.stays_firm(start[-1]):
+                marked.append((word, start, word[len(start) :]))
+                new.remove(word)
+        new.update(*(parts[1:] for parts in marked))
+        new = new.difference(self.known)
+        plain = [w for w in new if w.isalpha()] if self.ends is not None else []
+        if plain and self.learn_plain(plain):
+            new.difference_update(plain)
+        if new:
+            rest = list(new)
+            found = self.tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
+            self.remember(rest, found.ids, np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(rest) + 1)))
+        for word, start, marks in marked:
+            self.known[word] = self.known[start] + self.known[marks]
+
+    def learn_plain(self, words: list[str]) -> bool:
+        """Encode words of letters as one text, which is faster; false if that does not tell them apart.
+
+        Every word ends with at least one marked token, so with as many of these as
+        words, each belongs to one word.
+        """
+        ids = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        last = np.flatnonzero(self.ends[ids])
+        if len(last) != len(words) or last[-1] != len(ids) - 1:
+            return False
+        self.remember(words, ids, np.concatenate([[0], last + 1]))
+        return True
+
+    def remember(self, words: list[str], ids: list[int], places: np.ndarray) -> None:
+        """Keep each word's tokens, which lie between two successive ``places`` of ``ids``."""
+        tokens, bounds = np.array(ids, self.dtype).tobytes(), (places * self.dtype.itemsize).tolist()
+        self.known.update(zip(words, [tokens[a:b] for a, b in zip(bounds, bounds[1:])]))
 
 
 class SequenceWriter:
