@@ -70,3 +70,9 @@ def test_no_python_evaluation(spark, sf001, job):
 def test_parse_is_not_repeated_by_filters(spark, sf001):
     optimized = weather.weather_hot_readings(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("split(") <= 6
+
+
+def test_repeated_statistics_are_not_shuffled(spark, sf001):
+    plan = _plan(sensors.sensor_stats_replay(spark, sf001))
+    repeated = plan.index("Generate explode")
+    assert all(repeated < plan.index(step) for step in ("Exchange", "Sort", "Window", "Join"))
