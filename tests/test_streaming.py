@@ -15,7 +15,7 @@ from tidewise.plans import text as text_jobs
 from tidewise.plans import topics as topic_jobs
 from tidewise.plans import weather as weather_jobs
 from tidewise.streaming import runs
-from tidewise.streaming.sinks import KeyedTable, read_batches, write_batch
+from tidewise.streaming.sinks import KeyedTable, read_batches, read_last_batch, write_batch
 from tidewise.streaming.topics import Topic, in_batches
 
 from .conftest import assert_same_rows, duckdb_rows, spark_rows
@@ -114,6 +114,15 @@ def test_batches_are_told_apart_by_their_folders(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == [("a", 0), ("b", 12)]
 
 
+def test_last_batch_is_read_without_the_others(spark, tmp_path):
+    for batch_id in range(3):
+        write_batch(spark.createDataFrame([(f"k{batch_id}",)], "key string"), str(tmp_path), batch_id)
+    (tmp_path / "batch=000000000002" / "_SUCCESS").unlink()  # as if its writing had been cut off
+    last = read_last_batch(spark, str(tmp_path), "key string")
+    assert [tuple(r) for r in last.collect()] == [("k1", 1)]
+    assert all("batch=000000000001/" in file.replace("%3D", "=") for file in last.inputFiles())
+
+
 def test_keyed_table_replayed_batch_is_unchanged(spark, tmp_path):
     table = KeyedTable(str(tmp_path / "t"), ["k"])
     schema = "k string, v long"
